@@ -1,0 +1,21 @@
+import pytest
+
+from equity_panel.jobs import pipeline, reference_sql
+
+from compare import assert_same
+from conftest import data_dir
+
+CORE = {
+    "land_bars": ["ticker", "date"],
+    "daily_returns": ["ticker", "date"],
+    "extract_factors": ["date"],
+    "returns_with_factors": ["ticker", "date"],
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CORE))
+def test_matches_reference_sql(spark, duck, name, scale):
+    root = data_dir(scale)
+    df = getattr(pipeline, name)(spark, root)
+    assert_same(df, duck(root), reference_sql(name), CORE[name])
