@@ -317,3 +317,28 @@ def approx_volume_heavy_hitters(spark: SparkSession, root: str, threshold: float
     shares = per.join(size_checked_broadcast(totals), ["year", "month"])
     est = F.try_divide(F.col("_v").cast("double"), F.col("_t").cast("double"))
     return shares.select("year", "month", "ticker", est.alias("est_share")).where(F.col("est_share") >= threshold)
+
+
+# ---- correlation structure ---------------------------------------------------
+
+def correlation_components(spark: SparkSession, root: str, min_common: int = 250,
+                           min_corr: float = 0.8) -> DataFrame:
+    """Clusters of tickers connected by strongly correlated one-day returns."""
+    from equity_panel.operators.correlation import connected_components, pairwise_correlations
+
+    rets = common.returns(spark, root).select("ticker", "date", "return_1")
+    series = rets.where(F.col("return_1").isNotNull()).select("ticker", "date", F.col("return_1").alias("value"))
+    links = pairwise_correlations(series, min_common=min_common, min_corr=min_corr)
+    return connected_components(rets.select("ticker").distinct(), links)
+
+
+def index_correlation_matrix(spark: SparkSession, root: str, min_common: int = 60) -> DataFrame:
+    """Pairwise return correlations between the members of each list's newest snapshot."""
+    from equity_panel.operators.correlation import pairwise_correlations
+
+    current = members.current_universe(common.pages(spark, root))
+    rets = common.returns(spark, root).where(F.col("return_1").isNotNull())
+    series = rets.join(size_checked_broadcast(current), "ticker").select(
+        "url", "ticker", "date", F.col("return_1").alias("value")
+    )
+    return pairwise_correlations(series, groups=["url"], min_common=min_common)
