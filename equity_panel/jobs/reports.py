@@ -342,3 +342,31 @@ def index_correlation_matrix(spark: SparkSession, root: str, min_common: int = 6
         "url", "ticker", "date", F.col("return_1").alias("value")
     )
     return pairwise_correlations(series, groups=["url"], min_common=min_common)
+
+
+# ---- risk models without a fixed output ----------------------------------------
+
+def garch_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """GARCH(1,1) fit per ticker and its next-day volatility forecast."""
+    from equity_panel.operators.volatility import garch_volatility as fit
+
+    return fit(common.returns(spark, root))
+
+
+def return_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Tickers grouped by five-factor betas and annualised volatility (k-means on standardised features)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    betas = regression.factor_betas(_returns_factors(spark, root))
+    vols = common.returns(spark, root).groupBy("ticker").agg(
+        (F.stddev_samp("return_1") * F.lit(perf.ANNUALISATION)).alias("vol")
+    )
+    feats = betas.join(vols, "ticker").where(F.col("vol").isNotNull())
+    cols = regression.BETA_NAMES + ["vol"]
+    assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
+    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(
+        assembled).transform(assembled)
+    n = max(1, min(k, feats.count()))
+    model = KMeans(k=n, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
+    return model.transform(scaled).select("ticker", F.col("cluster").cast("int"), *cols)
