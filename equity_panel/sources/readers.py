@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,12 @@ def read_dataset(spark: SparkSession, path: str, pattern: str | None = None) ->
         reader = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     try:
         return reader.parquet(path)
-    except Exception as err:  # incompatible types across files
-        if "CANNOT_MERGE" not in str(err) and "merge" not in str(err).lower():
+    except AnalysisException as err:
+        msg = str(err)
+        if "UNABLE_TO_INFER_SCHEMA" in msg and not pattern:
+            # files in plain (not key=value) sub-folders: look them up recursively
+            return read_dataset(spark, path, "*.parquet")
+        if "CANNOT_MERGE" not in msg and "merge" not in msg.lower():
             raise
     files = (
         spark.read.option("recursiveFileLookup", "true")
