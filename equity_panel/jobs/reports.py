@@ -370,3 +370,10 @@ def return_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
     n = max(1, min(k, feats.count()))
     model = KMeans(k=n, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("ticker", F.col("cluster").cast("int"), *cols)
+
+
+def principal_components(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Leading statistical factors of daily returns: loadings and variance per component."""
+    from equity_panel.operators.components import principal_components as pca
+
+    return pca(common.returns(spark, root).select("ticker", "date", "return_1"), k=k)
