@@ -7,8 +7,9 @@ Each stage takes ``(spark, docs, root)`` and returns the documents it keeps;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from equity_panel.llm import lines, mixing, quality
+from equity_panel.llm import decontamination, lines, mixing, quality, similar_sets
 from equity_panel.llm.common import stored
 
 
@@ -22,9 +23,35 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
     return lines.drop_boilerplate(docs).select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keeps the document with the least id of each group of near copies.
+
+    Texts are compared by 5-word shingles at a Jaccard similarity of 0.8.
+    """
+    groups = similar_sets.similar_documents(docs, size=5, percent=80)
+    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    return decontamination.without_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that the mix takes, with the words taken (``taken``, repeats counted) and their source's ``target``."""
+    mix = mixing.mixed_documents(docs).where("taken > 0").select("doc_id", "text_key", "size", "target", "taken").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    added = ["size", "target", "taken"]
+    return keyed.join(mix, ["doc_id", "text_key"]).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
 STAGES = [
     ("quality rules", keep_quality),
     ("line dedup", drop_boilerplate_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("mixing sources", mix_sources),
 ]
 
 
