@@ -18,7 +18,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ END = ""
 PRIOR = 0.01
 #: Distinct words that a task counts before it hands them on.
 MAX_COUNTED = 500_000
+MISSING = object()
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -41,6 +44,18 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def spelled(character: str) -> tuple[str, ...]:
+    """The entries for a character's bytes."""
+    return tuple(f"\0{b:02x}" for b in character.encode("utf-8", "replace"))
+
+
+def add_logs(a: float | None, b: float) -> float:
+    """The logarithm of the sum of two numbers given by their logarithms; None stands for 0."""
+    if a is None:
+        return b
+    return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
+
+
 class Lattice:
     """Log probabilities of vocabulary entries.
 
@@ -87,38 +102,42 @@ class Lattice:
                     single |= j == i + 1
                     yield i, j, score, (part,)
             if not single and i:
-                spelled = tuple(f"\0{b:02x}" for b in word[i].encode("utf-8", "replace"))
-                yield i, i + 1, sum(scores[b] for b in spelled), spelled
-
-    def forward(self, n: int, arcs: list) -> list[float]:
-        """For each place in the word, the log probability of all ways to get there."""
-        reached = [-math.inf] * (n + 1)
-        reached[0] = 0.0
-        for i, j, score, _ in arcs:
-            a, b = reached[j], reached[i] + score
-            if a < b:
-                a, b = b, a
-            reached[j] = a if b == -math.inf else a + math.log1p(math.exp(b - a))
-        return reached
+                letters = spelled(word[i])
+                yield i, i + 1, sum(scores[b] for b in letters), letters
 
     def log_probability(self, word: str) -> float:
-        word = START + word
-        return self.forward(len(word), self.arcs(word))[-1] + self.scores[END]
+        """The marginal log probability of a word: the forward recursion over all its segmentations."""
+        word, scores, n = START + word, self.scores, len(word) + 1
+        reached: list[float | None] = [0.0] + [None] * n
+        for i in range(n):
+            if (begin := reached[i]) is None:
+                continue
+            single = False
+            for j in range(i + 1, n + 1):
+                if (score := scores.get(word[i:j], MISSING)) is MISSING:
+                    break
+                if score is not None:
+                    single |= j == i + 1
+                    reached[j] = add_logs(reached[j], begin + score)
+            if not single and i:
+                reached[i + 1] = add_logs(reached[i + 1], begin + sum(scores[b] for b in spelled(word[i])))
+        return reached[n] + scores[END]
 
     def expected_uses(self, word: str, uses: dict[str, float]) -> None:
         """Adds how often each entry is used in the word, on average over all ways to put it together."""
         word = START + word
-        arcs = list(self.arcs(word))
-        before = self.forward(len(word), arcs)
-        after = [-math.inf] * len(word) + [0.0]
+        arcs, n = list(self.arcs(word)), len(word)
+        before: list[float | None] = [0.0] + [None] * n
+        for i, j, score, _ in arcs:
+            if before[i] is not None:
+                before[j] = add_logs(before[j], before[i] + score)
+        after: list[float | None] = [None] * n + [0.0]
         for i, j, score, entries in reversed(arcs):
-            a, b = after[i], after[j] + score
-            share = math.exp(before[i] + b - before[-1])
-            for entry in entries:
-                uses[entry] = uses.get(entry, 0.0) + share
-            if a < b:
-                a, b = b, a
-            after[i] = a if b == -math.inf else a + math.log1p(math.exp(b - a))
+            if before[i] is not None and after[j] is not None:
+                share = math.exp(before[i] + after[j] + score - before[n])
+                for entry in entries:
+                    uses[entry] = uses.get(entry, 0.0) + share
+                after[i] = add_logs(after[i], after[j] + score)
         uses[END] = uses.get(END, 0.0) + 1
 
 
@@ -140,10 +159,10 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text", "held_out").mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def learn_entries(words: DataFrame, lattice: Lattice, rounds: int = 3) -> Lattice:
+def learn_entries(words: DataFrame, lattice: Lattice, rounds: int = 2) -> Lattice:
     """Fits the entries' probabilities to the distinct words seen in training.
 
-    The first rounds use the words seen more than once, the last one all.  Each
+    All rounds but the last use the words seen more than once, the last one all.  Each
     task sends one number per entry, so what reaches the driver is bounded by
     the vocabulary.
     """
@@ -162,7 +181,13 @@ def learn_entries(words: DataFrame, lattice: Lattice, rounds: int = 3) -> Lattic
     return lattice
 
 
-def score_texts(documents: DataFrame, tokenizer: str, discount: float = 0.75, common_words: int = 200_000) -> DataFrame:
+def burst(weight: float, times: int) -> float:
+    """The log weight of ``times`` uses of a word, each of which makes the next one likelier."""
+    return math.lgamma(weight + times) - math.lgamma(weight)
+
+
+def score_texts(documents: DataFrame, tokenizer: str, discount: float = 0.75, concentration: float = 1500.0,
+                common_words: int = 200_000) -> DataFrame:
     """Scores every text of ``documents`` (``doc_id, text, held_out``), learning from those not held out.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -171,6 +196,11 @@ def score_texts(documents: DataFrame, tokenizer: str, discount: float = 0.75, co
     probability under smoothed counts of whole tokens, ``score`` the one under
     the lattice.  ``tokenizer`` is the path of a SentencePiece model on the driver.
 
+    A text keeps to its own words and language.  So the words' probabilities are
+    the mean of a Dirichlet distribution, from which each text draws its own, and
+    ``score`` is the marginal over all draws.  ``concentration`` is how many words
+    it takes until the text's own counts weigh as much as the corpus.
+
     The ``common_words`` most frequent words are sent to every task, which looks
     them up in memory; all others are joined with the table of words.  Both ways
     give the same scores.
@@ -183,58 +213,64 @@ def score_texts(documents: DataFrame, tokenizer: str, discount: float = 0.75, co
     lattice = learn_entries(words, Lattice.from_tokenizer(tokenizer))
     floor = n + 0.5 * (v + 1)
 
-    def log10_probability(word: str | None, c: int) -> float:
+    def log_probability(word: str, c: int) -> float:
+        part = lattice.log_probability(word)
         if not n:  # nothing to learn from: the lattice as it is
-            return lattice.log_probability(word) / math.log(10) if word is not None else 0.0
-        whole = max(c - discount, 0.0) / n
-        if word is None:
-            return math.log10(whole or 0.5 / floor)
-        part = lattice.log_probability(word) + math.log(discount * v / n)
-        if not whole:
-            return part / math.log(10)
-        return (math.log(whole) + math.log1p(math.exp(min(part - math.log(whole), 700)))) / math.log(10)
+            return part
+        part += math.log(discount * v / n)
+        return add_logs(math.log((c - discount) / n), part) if c > discount else part
 
     def score_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["score"] = [log10_probability(w.decode("utf-8", "replace"), c) for w, c in zip(batch["word"], batch["c"])]
-            batch["base"] = [math.log10((c + 0.5) / floor) for c in batch["c"]]
+            batch["score"] = [log_probability(w.decode("utf-8", "replace"), c) for w, c in zip(batch["word"], batch["c"])]
+            batch["base"] = np.log10((batch["c"] + 0.5) / floor)
             yield batch
 
     scored = stored(words.mapInPandas(score_words, "word binary, c long, score double, base double"), "word-scores")
-    top = {bytes(r.word): (r.base, r.score, r.c > 0) for r in
-           scored.where("c > 1").orderBy(F.desc("c"), "word").limit(common_words).collect()}
-    top_words = documents.sparkSession.sparkContext.broadcast(top)
-    end = (math.log10((ends + 0.5) / floor), log10_probability(None, ends), int(ends > 0))
+    top = scored.where("c > 1").orderBy(F.desc("c"), "word").limit(common_words).toPandas()
+    shared = documents.sparkSession.sparkContext.broadcast(
+        ({bytes(w): i for i, w in enumerate(top["word"])}, top["base"].to_numpy(), top["score"].to_numpy()))
+    end = ((ends + 0.5) / floor, max(ends, 1) / max(n, 1))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = top_words.value
+        numbers, bases, scores = shared.value
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 counts = Counter(text_words(text))
-                (base, score, known), rare = end, []
-                for word, k in counts.items():
-                    if found := table.get(word):
-                        base, score, known = base + k * found[0], score + k * found[1], known + k * found[2]
-                    else:
-                        rare.append({"word": word, "k": k})
-                rows.append((counts.total() + 1, known, base, score, rare))
+                number = np.fromiter(map(numbers.get, counts, repeat(-1)), dtype="int64", count=len(counts))
+                times = np.fromiter(counts.values(), dtype="int64", count=len(counts))
+                hit = number >= 0
+                number, known = number[hit], times[hit]
+                score = scores[number[known == 1]].sum() + math.log(concentration) * int((known == 1).sum())
+                for i, k in zip(number[known > 1].tolist(), known[known > 1].tolist()):
+                    score += burst(concentration * math.exp(scores[i]), k)
+                total = int(times.sum())
+                # the end is drawn apart from the words: it comes once, after any of them
+                score += total * math.log1p(-min(end[1], 0.5)) + math.log(end[1]) - burst(concentration, total)
+                rows.append((total + 1, int(known.sum()) + (ends > 0), math.log10(end[0]) + float(bases[number] @ known), float(score),
+                             list(compress(counts, ~hit)), times[~hit]))
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n_tokens", "n_known", "base_score", "score", "rare"])], axis=1)
+                rows, columns=["n_tokens", "n_known", "base_score", "score", "rare", "rare_times"])], axis=1)
 
     # ids travel as text, since pandas would turn a column with nulls into floating-point numbers
     partly = stored(
         texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
             look_up, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double,"
-                     " rare array<struct<word: binary, k: long>>")
+                     " rare array<binary>, rare_times array<long>")
         .withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
         .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    weight = F.lit(concentration) * F.exp("score")
+    again = F.when(F.col("k") > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("k") - 1), F.lit(0.0),
+                                               lambda a, i: a + F.log(weight + i))).otherwise(0.0)
     rare = (
-        partly.select("row", F.explode("rare").alias("x")).select("row", "x.word", "x.k").join(scored, "word")
-        .groupBy("row").agg(F.sum(F.col("k") * F.col("base")).alias("rare_base"), F.sum(F.col("k") * scored["score"]).alias("rare_score"),
+        partly.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_times").alias("k"))).alias("x"))
+        .select("row", "x.word", "x.k").join(scored, "word")
+        .groupBy("row").agg(F.sum(F.col("k") * F.col("base")).alias("rare_base"),
+                            F.sum(F.col("score") + math.log(concentration) + again).alias("rare_score"),
                             F.sum(F.when(F.col("c") > 0, F.col("k")).otherwise(0)).alias("rare_known"))
     )
-    plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
+    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return partly.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "rare_known"), F.lit(n).cast("long").alias("train_tokens"),
-        plus("base_score", "rare_base"), plus("score", "rare_score"))
+        "doc_id", "held_out", "n_tokens", plus("n_known", "rare_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        plus("base_score", "rare_base").alias("base_score"), (plus("score", "rare_score") / math.log(10)).alias("score"))
