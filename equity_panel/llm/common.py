@@ -46,3 +46,16 @@ def running_start(df: DataFrame, group: str, bucket: str, order: list[str], valu
         *keys, F.coalesce(F.sum("_total").over(outer), F.lit(0)).alias("_before"))
     return (df.withColumn("_inner", F.coalesce(F.sum(value).over(inner), F.lit(0)))
             .join(totals, keys).withColumn(name, F.col("_before") + F.col("_inner")).drop("_before", "_inner"))
+
+
+#: Rows of a few numbers each that may be broadcast: at most about 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_narrow(df: DataFrame, narrow: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Joins ``df`` with a stored table of a few numbers per row.
+
+    The table is counted, which reads only its footers, and is broadcast up to
+    ``MAX_BROADCAST_ROWS``; beyond that both sides are shuffled.
+    """
+    return df.join(F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow, on, how)

@@ -7,8 +7,9 @@ are compared in full.  Frequent n-grams come last in every order, which keeps
 the prefixes selective.  Which ones are frequent is estimated from part of the
 documents; this changes the cost, never the result.
 
-Documents with the same set are handled as one.  Within the many near copies of
-one text, each is first compared with a single one; the links found join most of
+Documents with the same set are handled as one.  Where many documents share a
+prefix token, as near copies of one text do, each is first compared with a
+single one; the links found join most of
 them into one component, and after that only documents of different components
 are still candidates.
 """
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equity_panel.llm.common import stored
+from equity_panel.llm.common import join_narrow, stored
 from equity_panel.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -33,6 +34,8 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
 ORDERS = np.array([1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype="uint64")
 #: Every so many documents are looked at to find frequent n-grams, which occur in at least FREQUENT of them.
 SAMPLED, FREQUENT, MAX_FREQUENT = 16, 4, 500_000
+#: Documents with one prefix token from which on they are first compared with a single one of them.
+CROWDED = 50
 
 
 class WordHashes(dict):
@@ -70,7 +73,8 @@ def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> list[np.
     if len(frequent) and n:
         place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
         last[frequent[place] == tokens] = 1 << 63
-    return [tokens[np.argsort(tokens * order >> np.uint64(1) | last)[:length]] if n else tokens for order in ORDERS]
+    keys = [tokens * order >> np.uint64(1) | last for order in ORDERS]
+    return [tokens[k <= np.partition(k, length - 1)[length - 1]] if n else tokens for k in keys]
 
 
 def shingles(documents: DataFrame, size: int) -> DataFrame:
@@ -95,7 +99,7 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
 def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n, same, prefix, others``: set size, the set's own hash and its prefixes.
 
-    ``others`` has the prefixes under the orders but the first, as 32-bit numbers.
+    ``others`` has the prefixes under the orders but the first, cut to 16 bits.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, size))
 
@@ -107,12 +111,12 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 tokens = shingle_set(text, size, hashes)
                 first, *others = prefixes(tokens, percent, frequent.value)
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), first.view("int64"),
-                             [x.astype("uint32").view("int32") for x in others]))
+                             [x.astype("uint16").view("int16") for x in others]))
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(
                 rows, columns=["n", "same", "prefix", "others"])], axis=1)
 
     return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, same binary, prefix array<long>, others array<array<int>>")
+        run, "doc_id long, n long, same binary, prefix array<long>, others array<array<short>>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -135,19 +139,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sketch: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) that reach the similarity: first by set size and the other orders' prefixes, then in full."""
-    side = lambda x: sketch.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("others").alias(f"o_{x}"))
+    """The ``pairs`` (``a, b``) that reach the similarity: first by the other orders' prefixes, then in full."""
+    ends = lambda df: stored(df.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
+    pairs = stored(pairs.distinct(), "pairs")
+    wanted = join_narrow(sketch.select("doc_id", "others"), ends(pairs), "doc_id", "left_semi")
+    side = lambda x: wanted.select(F.col("doc_id").alias(x), F.col("others").alias(f"o_{x}"))
     passed = stored(
-        pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        pairs.join(side("a"), "a").join(side("b"), "b")
         .where(F.forall(F.arrays_zip(F.col("o_a").alias("x"), F.col("o_b").alias("y")), lambda o: F.arrays_overlap(o["x"], o["y"])))
         .select("a", "b"), "candidate-pairs")
-    wanted = passed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingles(documents.join(wanted, "doc_id", "left_semi"), size), "candidate-sets")
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"t_{x}"))
-    shared = F.size(F.array_intersect("t_a", "t_b"))
-    return passed.join(side("a"), "a").join(side("b"), "b").where(
-        100 * shared >= percent * (F.size("t_a") + F.size("t_b") - shared)).select("a", "b")
+    # half of each hash is enough to tell the n-grams of two documents apart, and half as much to move
+    sets = stored(shingles(join_narrow(documents, ends(passed), "doc_id", "left_semi"), size).select(
+        "doc_id", F.transform("tokens", lambda x: F.shiftright(x, 32).cast("int")).alias("tokens")), "candidate-sets")
+    first = join_narrow(sets.withColumnRenamed("doc_id", "a").withColumnRenamed("tokens", "t_a"), passed, "a")
+    shared = F.size(F.array_intersect("t_a", "tokens"))
+    return first.join(sets.withColumnRenamed("doc_id", "b"), "b").where(
+        100 * shared >= percent * (F.size("t_a") + F.size("tokens") - shared)).select("a", "b")
 
 
 def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -164,26 +171,28 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     known = texts.where("doc_id IS NOT NULL")
     sketch = stored(sketches(known, size, percent), "sketches")
     first = stored(sketch.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("a")), "distinct-sets")
-    single = stored(sketch.where(F.col("n") * (100 - percent) >= 100 - (100 - percent)).join(
-        first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "distinct-sketches")
-    places = single.select("doc_id", F.explode("prefix").alias("token"))
-    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min("doc_id").alias("a")).where("k > 1"), "shared-tokens")
-    index = stored(places.join(shared, "token"), "token-index")
-
-    star = similar_pairs(index.where("a < doc_id").select("a", F.col("doc_id").alias("b")), single, known, size, percent)
-    star = stored(star, "star-links")
-    grouped = index.select("token", "doc_id").join(components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    grouped = stored(grouped, "grouped-index")
+    single = join_narrow(sketch.where(F.col("n") * (100 - percent) >= percent), first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+    places = single.select("doc_id", "n", F.explode("prefix").alias("token"))
+    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min("doc_id").alias("a")).where("k > 1"),
+                    "shared-tokens")
+    index = stored(join_narrow(places, shared, "token"), "token-index")
+    alike = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+    sizes = stored(index.where("a = doc_id").select("a", F.col("n").alias("n_a")).distinct(), "set-sizes")
+    star = join_narrow(index.where((F.col("a") < F.col("doc_id")) & (F.col("k") > CROWDED)), sizes, "a").where(alike("n", "n_a")).select("a", F.col("doc_id").alias("b"))
+    star = stored(similar_pairs(star, sketch, known, size, percent), "star-links")
+    grouped = stored(join_narrow(index.select("token", "doc_id", "n"), components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")), "grouped-index")
     parts = grouped.select("token", "part").distinct()
     across = parts.join(parts.withColumnRenamed("part", "other"), "token").where("part < other")
-    pairs = across.join(grouped.withColumnRenamed("doc_id", "x"), ["token", "part"]).join(
-        grouped.select("token", F.col("part").alias("other"), F.col("doc_id").alias("y")), ["token", "other"])
-    rest = similar_pairs(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), single, known, size, percent)
+    pairs = across.join(grouped.select("token", "part", F.col("doc_id").alias("x"), F.col("n").alias("n_x")), ["token", "part"]).join(
+        grouped.select("token", F.col("part").alias("other"), F.col("doc_id").alias("y"), F.col("n").alias("n_y")), ["token", "other"]
+    ).where(alike("n_x", "n_y"))
+    rest = similar_pairs(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), sketch, known, size, percent)
 
-    same = sketch.join(first, "same").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
+    same = sketch.select("doc_id", "same").join(first, "same").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
     found = components(star.unionByName(rest).unionByName(same)).withColumnRenamed("node", "doc_id")
     nameless = shingles(texts.where("doc_id IS NULL"), size).select(
         F.lit(None).cast("long").alias("doc_id"), F.size("tokens").cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
-    return sketch.join(found, "doc_id", "left").select(
+    return join_narrow(sketch.select("doc_id", "n"), stored(found, "components"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")).unionByName(nameless)
