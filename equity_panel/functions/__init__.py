@@ -6,6 +6,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,47 +111,32 @@ def null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-# Named character references decoded by html_text, besides numeric ones.
-# &amp; is decoded last so that an escaped reference stays literal.
-HTML_NAMED_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-]
+HTML_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,30});"
+# A tag, whose attribute values may hold any character; then what is left of a tag with an unclosed quote.
+HTML_TAG = r"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[^>]*>"""
+
+
+def decode_reference(ref: Column) -> Column:
+    """The character that an HTML reference such as ``&eacute;`` or ``&#233;`` stands for.
+
+    Numbers that are no character give U+FFFD; unknown names stay as they are.
+    """
+    named = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (f"&{name};", code)], F.lit("&apos;"), F.lit(39))
+    code = (F.when(ref.rlike("^&#[xX]"), F.conv(F.regexp_extract(ref, "[xX]([0-9a-fA-F]+)", 1), 16, 10).cast("int"))
+            .when(ref.startswith("&#"), F.regexp_extract(ref, "([0-9]+)", 1).try_cast("int"))
+            .otherwise(F.try_element_at(named, ref)))
+    known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    valid = F.when(known, code).otherwise(0xFFFD)
+    return F.when(code.isNull(), ref).otherwise(F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32"))
 
 
 def decode_entities(c: str | Column) -> Column:
-    """Decodes common named and all numeric HTML character references."""
-    out = col_(c)
-    # numeric references, decimal and hexadecimal, decoded as UTF-32 code points
-    dec = F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,7});"), 1)
-    out = F.aggregate(
-        F.array_distinct(dec),
-        out,
-        lambda acc, n: F.replace(
-            acc,
-            F.concat(F.lit("&#"), n, F.lit(";")),
-            F.decode(F.unhex(F.lpad(F.hex(n.cast("long")), 8, "0")), "UTF-32"),
-        ),
-    )
-    hexes = F.regexp_extract_all(out, F.lit(r"&#[xX]([0-9a-fA-F]{1,6});"), 1)
-    out = F.aggregate(
-        F.array_distinct(hexes),
-        out,
-        lambda acc, h: F.regexp_replace(
-            acc,
-            F.concat(F.lit("&#[xX]"), h, F.lit(";")),
-            F.decode(F.unhex(F.lpad(h, 8, "0")), "UTF-32"),
-        ),
-    )
-    for ent, ch in HTML_NAMED_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decodes named and numeric HTML character references, each of them once."""
+    text = col_(c)
+    decoded = F.transform(F.regexp_extract_all(text, F.lit(HTML_REFERENCE), F.lit(0)), decode_reference)
+    return F.array_join(F.zip_with(F.split(text, HTML_REFERENCE), decoded, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
 def html_text(c: str | Column) -> Column:
     """Text content of an HTML fragment: tags removed, entities decoded."""
-    return decode_entities(F.regexp_replace(col_(c), r"<[^>]*>", ""))
+    return decode_entities(F.regexp_replace(col_(c), HTML_TAG, ""))

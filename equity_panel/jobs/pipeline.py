@@ -99,7 +99,7 @@ def read_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
     nonnull = [F.when(c.isNotNull(), 1).otherwise(0) for c in cells]
     row_values = sum(nonnull[1:], nonnull[0]) if nonnull else F.lit(0)
     any_value = {
-        t: F.greatest(*[F.col(f"`{c}`").isNotNull() for c in cols.values()]).cast("int")
+        t: F.greatest(F.lit(False), *[F.col(f"`{c}`").isNotNull() for c in cols.values()]).cast("int")
         for t, cols in groups.items()
     }
     per_date = wide.groupBy(F.to_date("date").alias("date")).agg(

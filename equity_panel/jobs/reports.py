@@ -221,7 +221,9 @@ def factor_correlations(spark: SparkSession, root: str) -> DataFrame:
     aggs = []
     for a, b in pairs:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"n_{a}_{b}"), F.corr(a, b).alias(f"c_{a}_{b}")]
+        aggs += [F.count(F.when(both, 1)).alias(f"n_{a}_{b}"), F.try_divide(
+            F.covar_pop(a, b), F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b)))
+        ).alias(f"c_{a}_{b}")]
     per_year = f.groupBy(F.year("date").alias("year")).agg(*aggs)
     structs = [
         F.struct(
