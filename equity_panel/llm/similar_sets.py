@@ -183,8 +183,11 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     star = stored(similar_pairs(star, sketch, known, size, percent), "star-links")
     grouped = stored(join_narrow(index.select("token", "doc_id", "n"), components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")), "grouped-index")
-    parts = grouped.select("token", "part").distinct()
-    across = parts.join(parts.withColumnRenamed("part", "other"), "token").where("part < other")
+    # components whose set sizes are too far apart to reach the similarity are never paired
+    parts = grouped.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    across = parts.join(parts.select("token", F.col("part").alias("other"), F.col("low").alias("low_2"), F.col("high").alias("high_2")), "token").where(
+        (F.col("part") < F.col("other")) & (100 * F.col("high") >= percent * F.col("low_2"))
+        & (100 * F.col("high_2") >= percent * F.col("low"))).select("token", "part", "other")
     pairs = across.join(grouped.select("token", "part", F.col("doc_id").alias("x"), F.col("n").alias("n_x")), ["token", "part"]).join(
         grouped.select("token", F.col("part").alias("other"), F.col("doc_id").alias("y"), F.col("n").alias("n_y")), ["token", "other"]
     ).where(alike("n_x", "n_y"))
