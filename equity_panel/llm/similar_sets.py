@@ -3,7 +3,9 @@
 Two sets of similarity ``t`` share a token among the first ``n - ceil(t n) + 1``
 of each, in whatever order all tokens are put.  Candidates must share such a
 prefix token under several different orders; only those that pass all of them
-are compared in full.  Frequent n-grams come last in every order, which keeps
+are compared in full.  Two more exact bounds on what the sets do not share save
+most of the comparisons: one counts it in the prefixes themselves, the other in
+bitmaps of the whole sets (see ``parity``).  Frequent n-grams come last in every order, which keeps
 the prefixes selective.  Which ones are frequent is estimated from part of the
 documents; this changes the cost, never the result.
 
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equity_panel.llm.common import join_narrow, stored
@@ -66,7 +68,7 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> list[np.ndarray]:
-    """The first tokens of a set under each order."""
+    """The first tokens of a set under each order, in that order."""
     n = len(tokens)
     length = n - -(-percent * n // 100) + 1
     last = np.zeros(n, dtype="uint64")
@@ -74,7 +76,19 @@ def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> list[np.
         place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
         last[frequent[place] == tokens] = 1 << 63
     keys = [tokens * order >> np.uint64(1) | last for order in ORDERS]
-    return [tokens[k <= np.partition(k, length - 1)[length - 1]] if n else tokens for k in keys]
+    return [tokens[np.argsort(k, kind="stable")[:length]] if n else tokens for k in keys]
+
+
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap of a set, in which every token flips one bit.
+
+    Two bitmaps differ in at most as many bits as there are tokens in only one of
+    the sets.  It has at least one bit a token and a power of two of them, so that
+    XOR of its halves gives the bitmap of half the length.
+    """
+    bits = max(64, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 64
+    flips = np.bincount((tokens >> np.uint64(8) & np.uint64(bits - 1)).astype("int64"), minlength=bits) & 1
+    return np.packbits(flips.astype("uint8"), bitorder="little").view("int64")
 
 
 def shingles(documents: DataFrame, size: int) -> DataFrame:
@@ -97,7 +111,7 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, same, prefix, others``: set size, the set's own hash and its prefixes.
+    """``doc_id, n, same, prefix, others, bitmap``: set size, the set's own hash, its prefixes and its parities.
 
     ``others`` has the prefixes under the orders but the first, cut to 16 bits.
     """
@@ -111,12 +125,12 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 tokens = shingle_set(text, size, hashes)
                 first, *others = prefixes(tokens, percent, frequent.value)
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), first.view("int64"),
-                             [x.astype("uint16").view("int16") for x in others]))
+                             [x.astype("uint16").view("int16") for x in others], parity(tokens)))
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n", "same", "prefix", "others"])], axis=1)
+                rows, columns=["n", "same", "prefix", "others", "bitmap"])], axis=1)
 
     return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, same binary, prefix array<long>, others array<array<short>>")
+        run, "doc_id long, n long, same binary, prefix array<long>, others array<array<short>>, bitmap array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -138,19 +152,32 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def may_reach(apart: Column, total: Column, percent: int) -> Column:
+    """Whether two sets of ``total`` tokens together can be similar with ``apart`` or more in only one of them."""
+    return (100 + percent) * apart <= (100 - percent) * total
+
+
+def bits_apart(x: Column, y: Column) -> Column:
+    """The number of bits in which two bitmaps differ, after the longer one is halved; 0 if one is over twice as long."""
+    length = F.least(F.size(x), F.size(y))
+    half = lambda m: F.when(F.size(m) == length, m).otherwise(
+        F.zip_with(F.slice(m, 1, length), F.slice(m, length + 1, length), lambda p, q: p.bitwiseXOR(q)))
+    differ = F.aggregate(F.zip_with(half(x), half(y), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, b: s + b)
+    return F.when(F.greatest(F.size(x), F.size(y)) <= 2 * length, differ).otherwise(0)
+
+
 def similar_pairs(pairs: DataFrame, sketch: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) that reach the similarity: first by the other orders' prefixes, then in full."""
+    """The ``pairs`` (``a, b``) that reach the similarity: by the other orders' prefixes, by bitmap, then in full."""
     ends = lambda df: stored(df.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = join_narrow(sketch.select("doc_id", "others"), ends(pairs), "doc_id", "left_semi")
-    side = lambda x: wanted.select(F.col("doc_id").alias(x), F.col("others").alias(f"o_{x}"))
+    wanted = join_narrow(sketch.select("doc_id", "n", "others", "bitmap"), ends(pairs), "doc_id", "left_semi")
+    side = lambda x: wanted.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("others").alias(f"o_{x}"), F.col("bitmap").alias(f"m_{x}"))
     passed = stored(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(F.forall(F.arrays_zip(F.col("o_a").alias("x"), F.col("o_b").alias("y")), lambda o: F.arrays_overlap(o["x"], o["y"])))
-        .select("a", "b"), "candidate-pairs")
-    # half of each hash is enough to tell the n-grams of two documents apart, and half as much to move
-    sets = stored(shingles(join_narrow(documents, ends(passed), "doc_id", "left_semi"), size).select(
-        "doc_id", F.transform("tokens", lambda x: F.shiftright(x, 32).cast("int")).alias("tokens")), "candidate-sets")
+        .where(may_reach(bits_apart(F.col("m_a"), F.col("m_b")), F.col("n_a") + F.col("n_b"), percent))
+        .select("a", "b").distinct(), "candidate-pairs")
+    sets = stored(shingles(join_narrow(documents, ends(passed), "doc_id", "left_semi"), size), "candidate-sets")
     first = join_narrow(sets.withColumnRenamed("doc_id", "a").withColumnRenamed("tokens", "t_a"), passed, "a")
     shared = F.size(F.array_intersect("t_a", "tokens"))
     return first.join(sets.withColumnRenamed("doc_id", "b"), "b").where(
@@ -172,7 +199,8 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     sketch = stored(sketches(known, size, percent), "sketches")
     first = stored(sketch.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("a")), "distinct-sets")
     single = join_narrow(sketch.where(F.col("n") * (100 - percent) >= percent), first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    places = single.select("doc_id", "n", F.explode("prefix").alias("token"))
+    # the mark tells apart different documents with one id
+    places = single.select("doc_id", "n", F.hash("same").alias("mark"), F.posexplode("prefix").alias("place", "token"))
     shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min("doc_id").alias("a")).where("k > 1"),
                     "shared-tokens")
     index = stored(join_narrow(places, shared, "token"), "token-index")
@@ -181,16 +209,22 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     sizes = stored(index.where("a = doc_id").select("a", F.col("n").alias("n_a")).distinct(), "set-sizes")
     star = join_narrow(index.where((F.col("a") < F.col("doc_id")) & (F.col("k") > CROWDED)), sizes, "a").where(alike("n", "n_a")).select("a", F.col("doc_id").alias("b"))
     star = stored(similar_pairs(star, sketch, known, size, percent), "star-links")
-    grouped = stored(join_narrow(index.select("token", "doc_id", "n"), components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")), "grouped-index")
+    grouped = stored(join_narrow(index.select("token", "doc_id", "n", "mark", "place"), components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "token", "doc_id", "n", "mark", "place", F.coalesce("component", "doc_id").alias("part")), "grouped-index")
     # components whose set sizes are too far apart to reach the similarity are never paired
     parts = grouped.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     across = parts.join(parts.select("token", F.col("part").alias("other"), F.col("low").alias("low_2"), F.col("high").alias("high_2")), "token").where(
         (F.col("part") < F.col("other")) & (100 * F.col("high") >= percent * F.col("low_2"))
         & (100 * F.col("high_2") >= percent * F.col("low"))).select("token", "part", "other")
-    pairs = across.join(grouped.select("token", "part", F.col("doc_id").alias("x"), F.col("n").alias("n_x")), ["token", "part"]).join(
-        grouped.select("token", F.col("part").alias("other"), F.col("doc_id").alias("y"), F.col("n").alias("n_y")), ["token", "other"]
-    ).where(alike("n_x", "n_y"))
+    side = lambda part, x: grouped.select("token", F.col("part").alias(part), F.col("doc_id").alias(x), *[
+        F.col(c).alias(f"{c}_{x}") for c in ("n", "mark", "place")])
+    shares = across.join(side("part", "x"), ["token", "part"]).join(side("other", "y"), ["token", "other"]).where(
+        alike("n_x", "n_y")).groupBy("x", "y", "n_x", "n_y", "mark_x", "mark_y").agg(
+        F.count(F.lit(1)).alias("shared"), (F.max("place_x") + 1).alias("end_x"), (F.max("place_y") + 1).alias("end_y"))
+    # up to the last shared token, both prefixes are known in full; beyond it, the one that ends first shares nothing
+    left = lambda x: F.col(f"n_{x}") - F.ceil(percent * F.col(f"n_{x}") / 100) + 1 - F.col(f"end_{x}")
+    apart = F.col("end_x") + F.col("end_y") - 2 * F.col("shared") + F.least(left("x"), left("y"))
+    pairs = shares.where(may_reach(apart, F.col("n_x") + F.col("n_y"), percent))
     rest = similar_pairs(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), sketch, known, size, percent)
 
     same = sketch.select("doc_id", "same").join(first, "same").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
