@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from equity_panel.llm import (decontamination, lattice, lines, mixing, preferences, quality, ranking, similar_sets,
@@ -86,6 +87,19 @@ def test_groups_of_similar_documents(documents, nothing, texts, size, percent):
     assert similar_sets.similar_documents(nothing).count() == 0
 
 
+def test_bitmaps_never_overstate_the_difference(spark):
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 600, dtype="uint64")
+    sets = [np.unique(pool[a:b]) for a, b in ((0, 500), (0, 530), (20, 520), (300, 600), (0, 1), (0, 0))]
+    pairs = [(x, y) for x in sets for y in sets]
+    df = spark.createDataFrame([(i, similar_sets.parity(x).tolist(), similar_sets.parity(y).tolist())
+                                for i, (x, y) in enumerate(pairs)], "i int, x array<long>, y array<long>")
+    for i, bits in df.select("i", similar_sets.bits_apart(df.x, df.y)).collect():
+        apart = len(np.setxor1d(*pairs[i]))
+        assert bits <= apart and (apart - bits) % 2 == 0 or bits == 0
+    assert df.where("i = 1").select(similar_sets.bits_apart(df.x, df.y)).first()[0] > 20
+
+
 def test_shared_passages(documents, nothing, texts):
     found = {r.doc_id: r for r in suffixes.shared_passages(documents).collect()}
     assert set(found) == set(range(5, 13))
