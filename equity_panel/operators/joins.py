@@ -1,13 +1,12 @@
-"""Joins: factor enrichment, as-of matching, column alignment and period grids."""
+"""Joins: factor enrichment, as-of matching and period grids."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equity_panel.schemas import FACTORS
+from equity_panel.session import checkpoint_root
 
 # A daily calendar table holds one row per date: about 9,000 rows for 25
 # years.  Broadcast it only when its row count is checked to be below this.
@@ -15,17 +14,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after counting it below ``max_rows``.
+    """Computes ``df``, a side of a few narrow columns, once and marks it for broadcast if it is small.
 
-    Above the bound the frame is returned unmarked and Spark plans a shuffled
-    join.  The count is one cheap action on the small side.
+    Above ``max_rows`` Spark plans a shuffled join instead.  Either way the
+    join reads the stored rows, so whatever ``df`` is derived from is not
+    computed again.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def attach_prices(returns: DataFrame, prices: DataFrame, keys=("date", "ticker")) -> DataFrame:
-    """Inner equi-join that puts price fields back beside the returns."""
-    return returns.join(prices, list(keys), "inner")
+    checkpoint_root(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def join_factors(returns: DataFrame, factors: DataFrame, rescale_factors: bool = False,
@@ -79,11 +76,6 @@ def asof_join(left: DataFrame, right: DataFrame, on: str = "date", right_on: str
     return left.join(size_checked_broadcast(matched), left[on] == matched["_k"], "left").drop("_k")
 
 
-def align_columns(frames, keys) -> DataFrame:
-    """Sets frames side by side on shared keys (full outer join over the list)."""
-    return reduce(lambda a, b: a.join(b, list(keys), "full"), frames)
-
-
 def year_month_grid(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Every (year seen, month seen) pair with its row count, zero where empty.
 

@@ -7,36 +7,38 @@ over their whole history (a ticker's history is bounded by the calendar) and
 only the partitions holding rows whose values changed are rewritten.
 
 Merges are idempotent: the latest valid delivery wins per ticker and date,
-so applying the same batch again changes nothing.  Before a partition is
-overwritten, the rows to write are checkpointed to the shared checkpoint
-folder, which cuts the lineage back to the files being replaced.
+so applying the same batch again changes nothing.  A run may stop at any
+point: applying its batch again completes both tables.  Returns are therefore
+refreshed from the keys of the batch, which a repeat has too, and not from
+the price rows that changed, which it no longer sees.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from equity_panel.operators.joins import size_checked_broadcast
+from equity_panel.functions import with_calendar_parts
 from equity_panel.operators.landing import invalid_rows, latest_per_key, valid_rows
 from equity_panel.operators.returns import daily_returns
-from equity_panel.schemas import LANDED_COLUMNS, RETURNS_COLUMNS
-from equity_panel.session import checkpoint_root, path_exists
-from equity_panel.sources.writers import write_monthly
+from equity_panel.schemas import BARS, LANDED_COLUMNS, RETURNS_COLUMNS
+from equity_panel.session import checkpoint_root
+from equity_panel.sources.writers import (
+    finish_replacement,
+    in_months,
+    months_of,
+    replace_partitions,
+    stored_rows,
+    write_monthly,
+)
 
 PRICE_TABLE_COLUMNS = LANDED_COLUMNS + ["loaded_at"]
+PRICE_TABLE = T.StructType([BARS[c] for c in PRICE_TABLE_COLUMNS]).add("year", "integer").add("month", "integer")
 
 
-def _months(df: DataFrame) -> DataFrame:
-    return df.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
-
-
-def _in_months(table: DataFrame, months: DataFrame) -> DataFrame:
-    # a semi-join on the partition columns: Spark prunes the other partitions
-    return table.join(size_checked_broadcast(months), ["year", "month"], "left_semi")
-
-
-def _persist_cut(df: DataFrame) -> DataFrame:
+def materialised(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` computed once and kept in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -59,52 +61,32 @@ def upsert_prices(spark: SparkSession, table: str, batch: DataFrame, quarantine:
     Invalid rows go to ``quarantine``; among valid rows the greatest
     ``loaded_at`` wins per ticker and date across table and batch.  Only the
     year-month partitions holding batch rows are rewritten.  Returns the
-    (ticker, date) keys whose row changed, checkpointed.
+    (ticker, date) keys of the batch's valid rows.
     """
+    finish_replacement(spark, table)
     if quarantine:
         quarantine_batch(batch, quarantine, label)
-    fresh = latest_per_key(valid_rows(batch), keep_order_col=True).select(*PRICE_TABLE_COLUMNS)
-    if path_exists(spark, table):
-        existing = _in_months(spark.read.parquet(table), _months(fresh)).select(*PRICE_TABLE_COLUMNS)
-        merged = latest_per_key(existing.unionByName(fresh), keep_order_col=True).select(*PRICE_TABLE_COLUMNS)
-        changed = merged.exceptAll(existing)
-    else:
-        merged = fresh
-        changed = fresh
-    changed = _persist_cut(changed.select("ticker", "date"))
-    merged = _persist_cut(merged)
-    write_monthly(merged, table, dynamic=True)
-    return changed
-
-
-def refresh_returns(spark: SparkSession, prices: str, returns: str, changed: DataFrame) -> DataFrame:
-    """Brings the returns table up to date after the price keys in ``changed`` changed.
-
-    The affected tickers' returns are recomputed over their whole history;
-    rows before a ticker's first changed date cannot change.  Partitions
-    holding a row whose values differ from the stored ones are rewritten with
-    the stored rows of other tickers and the fresh rows of affected tickers.
-    Returns the (year, month) partitions rewritten.
+    fresh = materialised(with_calendar_parts(latest_per_key(valid_rows(batch), keep_order_col=True)))
+    existing = in_months(stored_rows(spark, table, PRICE_TABLE), months_of(fresh))
+    merged = latest_per_key(existing.unionByName(fresh), keep_order_col=True).select(*PRICE_TABLE_COLUMNS)
+    replace_partitions(with_calendar_parts(merged), table)
+    return fresh.select("ticker", "date")
+
+
+def refresh_returns(spark: SparkSession, prices: str, returns: str, keys: DataFrame) -> None:
+    """Brings the returns table up to date with the price rows of ``keys`` (ticker, date).
+
+    The returns of the tickers in ``keys`` are recomputed over their whole
+    history; rows before a ticker's first key cannot change.  Only months
+    holding a row that differs from the stored one are rewritten, with the
+    stored rows of all other tickers.
     """
-    tickers = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
-    price_rows = spark.read.parquet(prices).select(*LANDED_COLUMNS)
-    affected = price_rows.join(size_checked_broadcast(tickers.select("ticker")), "ticker", "left_semi")
-    fresh = _persist_cut(daily_returns(affected).select(*RETURNS_COLUMNS))
-    candidates = fresh.join(size_checked_broadcast(tickers), "ticker").where(F.col("date") >= F.col("_from"))
-    candidates = candidates.select(*RETURNS_COLUMNS)
-    if path_exists(spark, returns):
-        stored = spark.read.parquet(returns).select(*RETURNS_COLUMNS)
-        stored_affected = stored.join(size_checked_broadcast(tickers.select("ticker")), "ticker", "left_semi")
-        differing = candidates.exceptAll(stored_affected)
-        months = _persist_cut(_months(differing))
-        stored_in = _in_months(spark.read.parquet(returns), months).select(*RETURNS_COLUMNS)
-        others = stored_in.join(size_checked_broadcast(tickers.select("ticker")), "ticker", "left_anti")
-        rewrite = others.unionByName(_in_months(
-            fresh.withColumns({"year": F.year("date"), "month": F.month("date")}), months
-        ).select(*RETURNS_COLUMNS))
-    else:
-        months = _persist_cut(_months(fresh))
-        rewrite = fresh
-    rewrite = _persist_cut(rewrite)
-    write_monthly(rewrite, returns, dynamic=True)
-    return months
+    finish_replacement(spark, returns)
+    tickers = materialised(keys.groupBy("ticker").agg(F.min("date").alias("_from")))
+    rows = stored_rows(spark, prices, PRICE_TABLE).select(*LANDED_COLUMNS).join(tickers, "ticker", "left_semi")
+    fresh = materialised(with_calendar_parts(daily_returns(rows).select(*RETURNS_COLUMNS)))
+    stored = stored_rows(spark, returns, fresh.schema)
+    candidates = fresh.join(tickers, "ticker").where(F.col("date") >= F.col("_from")).select(*fresh.columns)
+    months = months_of(candidates.exceptAll(stored.join(tickers, "ticker", "left_semi").select(*fresh.columns)))
+    others = in_months(stored, months).join(tickers, "ticker", "left_anti")
+    replace_partitions(others.unionByName(in_months(fresh, months)), returns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_panel.functions import with_calendar_parts
+from equity_panel.session import path_exists
 
 MONTHLY = ("year", "month")
 YEARLY = ("year",)
@@ -49,6 +50,61 @@ def write_yearly(df: DataFrame, path: str, date_col: str = "date", **kw) -> None
     write_partitioned(df, path, YEARLY, date_col, **kw)
 
 
+def replace_partitions(df: DataFrame, path: str, parts=MONTHLY, cluster_by=("ticker", "date")) -> None:
+    """Replaces the partitions of ``path`` that ``df`` has rows in; a stop at any point loses nothing.
+
+    ``df`` holds the partition columns and may be derived from the table
+    itself.  Its rows are first written whole to ``<path>_pending``.  If the
+    run stops while partitions are being replaced, ``finish_replacement``
+    repeats that step from there.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}_pending")
+    finish_replacement(df.sparkSession, path, parts, cluster_by)
+
+
+def finish_replacement(spark: SparkSession, path: str, parts=MONTHLY, cluster_by=("ticker", "date")) -> None:
+    """Completes a replacement that a stopped run left half done; does nothing otherwise.
+
+    Call it before reading the table for the next merge.
+    """
+    pending = f"{path.rstrip('/')}_pending"
+    if not path_exists(spark, f"{pending}/_SUCCESS"):
+        return
+    rows = spark.read.parquet(pending)
+    if rows.isEmpty():
+        return
+    (
+        rows.hint("rebalance", *parts)
+        .sortWithinPartitions(*parts, *[c for c in cluster_by if c in rows.columns])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(pending)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a partitioned table, partition columns included; none if it isn't written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _month_number():
+    return F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
+
+
+def months_of(df: DataFrame) -> list[int]:
+    """The calendar months in the ``year`` and ``month`` columns of ``df``, for ``in_months``."""
+    return [r[0] for r in df.select(_month_number()).distinct().collect()]
+
+
+def in_months(table: DataFrame, months: list[int]) -> DataFrame:
+    """Rows of the given months; on a table stored by month, only their folders are read."""
+    return table.where(_month_number().isin(months))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes an unpartitioned table."""
     df.write.mode(mode).parquet(path)
@@ -91,10 +147,10 @@ def publish_dataset(spark: SparkSession, src: str, dst: str, parts=MONTHLY) -> N
     they are.  Copying twice gives the same target.
     """
     df = spark.read.parquet(src)
-    cols = [c for c in df.columns if c not in parts]
+    keys = [c for c in ("ticker", "date") if c in df.columns]
+    # no shuffle: each task copies the files it reads, whose rows keep their order
     (
-        df.select(*cols, *parts)
-        .hint("rebalance", *parts)
+        df.sortWithinPartitions(*parts, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
