@@ -8,7 +8,7 @@ from equity_panel.operators.landing import land_bars
 from equity_panel.operators.returns import daily_returns
 from equity_panel.sources import factors as factor_files
 from equity_panel.sources.html import extract_universe
-from equity_panel.sources.readers import read_bars, read_constituent_pages, read_factor_lines, table_path
+from equity_panel.sources.readers import read_bars, read_constituent_pages, read_dataset, read_factor_lines, table_path
 
 
 def bars(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +23,11 @@ def factor_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_factor_lines(spark, table_path(root, "factor_lines"))
 
 
+def price_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered wide price panel, with the columns of all its files."""
+    return read_dataset(spark, table_path(root, "bars_wide"))
+
+
 def landed(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily prices derived from the landed bars."""
     return land_bars(bars(spark, root))

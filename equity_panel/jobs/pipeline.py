@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from equity_panel.jobs import common
 from equity_panel.operators.joins import asof_join, join_factors, year_month_grid
 from equity_panel.operators.landing import land_bars as land
-from equity_panel.operators.landing import quarantine, rule_counts
-from equity_panel.operators.reshape import filter_date_range, pivot_to_wide, stack_to_long, drop_empty_rows
+from equity_panel.operators.landing import delivery_versions, quarantine, rule_counts
+from equity_panel.operators.reshape import drop_empty_rows, filter_date_range, pivot_to_wide, stack_to_long, wide_cells, wide_shape
 from equity_panel.operators.reshape import transform_prices as stack_prices
 from equity_panel.operators.returns import daily_returns as add_returns
 from equity_panel.plans import refresh
+from equity_panel.plans.incremental import materialised
 from equity_panel.schemas import (
-    BAR_FIELDS,
     FACTORS,
     LANDED_COLUMNS,
     LONG_PRICE_COLUMNS,
@@ -91,30 +91,7 @@ def transform_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def read_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Shape of the raw wide dataset per date: rows, non-null cells and tickers with any value."""
-    from equity_panel.operators.reshape import wide_tickers
-
-    wide = read_dataset(spark, table_path(root, "bars_wide"))
-    groups = wide_tickers(wide.columns)
-    cells = [F.col(f"`{c}`") for cols in groups.values() for c in cols.values()]
-    nonnull = [F.when(c.isNotNull(), 1).otherwise(0) for c in cells]
-    row_values = sum(nonnull[1:], nonnull[0]) if nonnull else F.lit(0)
-    any_value = {
-        t: F.greatest(F.lit(False), *[F.col(f"`{c}`").isNotNull() for c in cols.values()]).cast("int")
-        for t, cols in groups.items()
-    }
-    per_date = wide.groupBy(F.to_date("date").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(row_values).alias("n_values"),
-        *[F.max(v).alias(f"_t{i}") for i, v in enumerate(any_value.values())],
-    )
-    tick = [F.col(f"_t{i}") for i in range(len(any_value))]
-    n_tickers = sum(tick[1:], tick[0]) if tick else F.lit(0)
-    return per_date.select(
-        "date",
-        F.col("n_rows").cast("long"),
-        F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
-        n_tickers.cast("long").alias("n_tickers"),
-    )
+    return wide_shape(read_dataset(spark, table_path(root, "bars_wide")))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -173,28 +150,46 @@ def wide_long_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
     The result equals the clean rows having any field, field values unchanged.
     """
-    prices = common.landed(spark, root).select(*LONG_PRICE_COLUMNS)
+    prices = materialised(common.landed(spark, root).select(*LONG_PRICE_COLUMNS))
     wide = pivot_to_wide(prices)
     return drop_empty_rows(stack_to_long(wide)).select(*LONG_PRICE_COLUMNS)
 
 
+def extract_prices_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Clean prices of all tickers in the wide layout, written by month; returned as cell names and values per date."""
+    out = run_folder(spark, "extract_prices_wide")
+    prices = materialised(common.landed(spark, root).select(*LONG_PRICE_COLUMNS))
+    write_monthly(pivot_to_wide(prices), f"{out}/prices_wide", cluster_by=("date",))
+    return wide_cells(spark.read.parquet(f"{out}/prices_wide"))
+
+
+def _refreshed(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return refresh.full_refresh(spark, common.bars(spark, root), common.pages(spark, root),
+                                common.factor_lines(spark, root), common.price_panel(spark, root), out)
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run into a fresh output root; returns the factor-joined returns."""
-    out = run_folder(spark, "full_refresh")
-    return refresh.full_refresh(
-        spark,
-        common.bars(spark, root),
-        common.pages(spark, root),
-        common.factor_lines(spark, root),
-        out,
-    )
+    return _refreshed(spark, root, run_folder(spark, "full_refresh"))
 
 
 def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Runs the full refresh and returns the manifest it wrote beside the datasets."""
     out = run_folder(spark, "publish_manifest")
-    refresh.full_refresh(spark, common.bars(spark, root), common.pages(spark, root),
-                         common.factor_lines(spark, root), out)
+    _refreshed(spark, root, out)
     return spark.read.schema(
         "zone string, dataset string, year int, month int, n_files bigint, n_rows bigint"
     ).json(f"{out}/manifest")
+
+
+def read_period(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The latest year (or a given year or month) of the stored returns with factors, read without the rest."""
+    out = run_folder(spark, "read_period")
+    joined = join_factors(common.returns(spark, root), common.factors(spark, root))
+    write_yearly(joined.select(*RETURNS_FACTORS_COLUMNS), refresh.dataset_path(out, "returns_factors"))
+    return refresh.read_period(spark, out, year=year, month=month).select(*RETURNS_FACTORS_COLUMNS)
+
+
+def price_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid delivery of each price with the time span in which it was the current one."""
+    return delivery_versions(common.bars(spark, root))

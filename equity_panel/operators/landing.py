@@ -8,7 +8,7 @@ per task before the shuffle and no single task receives all copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equity_panel.functions import is_weekend, nan_to_null
@@ -88,6 +88,17 @@ def land_bars(bars: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     return landed.select(*cols)
 
 
+def delivery_versions(bars: DataFrame) -> DataFrame:
+    """Each valid delivery of a ticker and date, current from ``valid_from`` until the next one's ``valid_to``.
+
+    The rows valid at a time are what ``land_bars`` gives for the bars loaded
+    by then.  Repeats are combined before the rows of a key are ordered.
+    """
+    versions = latest_per_key(valid_rows(bars), keys=("ticker", "date", "loaded_at"), order_col="loaded_at")
+    following = F.lead("loaded_at").over(Window.partitionBy("ticker", "date").orderBy("loaded_at"))
+    return versions.select("ticker", "date", F.col("loaded_at").alias("valid_from"), following.alias("valid_to"), *PAYLOAD)
+
+
 def quarantine(bars: DataFrame) -> DataFrame:
     """Invalid bars as landed, with the rules each breaks."""
     return invalid_rows(bars)

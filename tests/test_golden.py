@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from equity_panel.functions import period_start
 from equity_panel.operators.joins import year_month_grid
 from equity_panel.operators.landing import land_bars, rule_counts
-from equity_panel.operators.reshape import drop_empty_rows, pivot_to_wide, stack_to_long, transform_prices
+from equity_panel.operators.reshape import (
+    drop_empty_rows,
+    pivot_to_wide,
+    stack_to_long,
+    transform_prices,
+    wide_cells,
+    wide_shape,
+)
 from equity_panel.operators.returns import daily_returns
 from equity_panel.operators.universe import changes_from_log, constituent_history, universe_changes
 from equity_panel.schemas import BARS, CONSTITUENT_PAGES, FACTOR_LINES
@@ -188,3 +195,19 @@ def test_read_dataset_merges_schemas_and_pattern(spark, tmp_path):
     got = read_dataset(spark, str(base))
     assert set(got.columns) >= {"v", "a", "b"}
     assert got.count() == 2
+
+
+def test_wide_tables_of_any_width_and_column_name(spark):
+    # made-up panel: dots in names, a ticker with one column, two rows of one date, a volume that isn't finite
+    wide = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2, 5), 1.0, 2.5, None), (dt.datetime(2024, 1, 2, 9), None, None, 4.0),
+         (dt.datetime(2024, 1, 3), None, float("inf"), None)],
+        "date timestamp, `A.B__close` double, `A.B__volume` double, `C__open` double")
+    shape = wide_shape(wide).collect()
+    assert sorted((r.date.day, r.n_rows, r.n_values, r.n_tickers) for r in shape) == [(2, 2, 3, 2), (3, 1, 1, 1)]
+    long = transform_prices(wide)
+    assert sorted((r.date.day, r.ticker, r.open, r.close, r.volume) for r in long.collect()) == [
+        (2, "A.B", None, 1.0, 3), (2, "C", 4.0, None, None)]
+    cells = wide_cells(pivot_to_wide(long)).collect()
+    assert [(r.date.day, r.cell_names, r.cell_values) for r in cells] == [
+        (2, ["A.B__close", "A.B__volume", "C__open"], [1.0, 3.0, 4.0])]
