@@ -84,7 +84,7 @@ def finish_replacement(spark: SparkSession, path: str, parts=MONTHLY, cluster_by
     spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(pending)
 
 
-def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Rows of a partitioned table, partition columns included; none if it isn't written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
