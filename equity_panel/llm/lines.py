@@ -1,9 +1,10 @@
 """Removal of lines that a site repeats on many of its pages.
 
-For every site, the number of pages that hold a line is divided by the number
-of the site's pages.  Lines over a given share are boilerplate (menus, notices,
-licences) and are removed from every page of that site.  Only DataFrame
-functions are used.
+For every site, the number of different texts that hold a line is divided by the
+number of the site's texts.  Lines over a given share are boilerplate (menus,
+notices, licences) and are removed from every page of that site.  Copies of one
+page, near copies included, are one text, so an article doesn't turn into
+boilerplate by being copied.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,38 +15,92 @@ from pyspark.sql import functions as F
 from equity_panel.llm.common import stored
 
 
+#: A page with less than this share of its characters in lines of its own is a copy of a repeated text.
+OWN_SHARE = 0.2
+#: Words at either end of a line by which it is recognised after an edit.
+END_WORDS = 4
+
+
+def bare(line: Column) -> Column:
+    """A line without the blanks around it."""
+    return F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
+
+
 def line_key(line: Column) -> Column:
     """A line's 64-bit hash without the blanks around it; null for blank lines."""
-    bare = F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
-    return F.when(bare != "", F.xxhash64(bare))
+    return F.when(bare(line) != "", F.xxhash64(bare(line)))
 
 
-def boilerplate_lines(pages: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
-    """The line hashes over ``max_share`` of each site's pages: ``site, keys``.
+def line_keys(text: Column) -> Column:
+    """For each line that isn't blank: its length ``n``, its ``key``, and the keys of its two ends, null in short lines."""
+    def keys(line: Column) -> Column:
+        head, tail = F.substring_index(line, " ", END_WORDS), F.substring_index(line, " ", -END_WORDS)
+        long = F.length(head) + F.length(tail) < F.length(line)
+        return F.struct(F.length(line).alias("n"), F.xxhash64(line).alias("key"),
+                        F.when(long, F.xxhash64(head, F.lit(1))).alias("head"), F.when(long, F.xxhash64(tail, F.lit(2))).alias("tail"))
 
-    A page counts once for a line, however often it repeats it.  A line on fewer
-    than ``min_pages`` pages is never boilerplate.  One site's list holds at most
-    ``1 / max_share`` times the lines of its average page.
+    return F.transform(F.filter(F.transform(F.split(text, "\n"), bare), lambda x: x != ""), keys)
+
+
+def frequent_keys(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """The keys of lines and line ends over ``max_share`` of each site's pages, copies counted: ``site, keys``.
+
+    A page counts once for a key.  One site's list holds at most ``3 / max_share``
+    times the lines of its average page.
     """
-    lines = pages.select(F.col(site).alias("site"), F.array_distinct(
-        F.transform(F.split("text", "\n"), line_key)).alias("keys"))
-    totals = lines.groupBy("site").agg(F.count(F.lit(1)).alias("_pages"))
-    counts = lines.select("site", F.explode("keys").alias("key")).where("key IS NOT NULL").groupBy("site", "key").agg(
+    totals = pages.groupBy(F.col("site").alias("_site")).agg(F.count(F.lit(1)).alias("_pages"))
+    keys = F.array_distinct(F.concat(*[F.col("lines")[k] for k in ("key", "head", "tail")]))
+    counts = pages.select("site", F.explode(keys).alias("key")).where("key IS NOT NULL").groupBy("site", "key").agg(
         F.count(F.lit(1)).alias("_count")).where(F.col("_count") >= min_pages)
     return (
-        counts.join(totals.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")))
+        counts.join(totals, F.col("site").eqNullSafe(F.col("_site")))
         .where(F.col("_count") > max_share * F.col("_pages"))
         .groupBy("site").agg(F.collect_list("key").alias("keys"))
     )
 
 
+def boilerplate_lines(pages: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
+    """The line hashes over ``max_share`` of each site's pages and of its different texts: ``site, keys``.
+
+    A text is recognised by its longest line that isn't frequent on the site.  A
+    page with hardly any such line is a copy, maybe an edited one, of a text that
+    is frequent as a whole; it is recognised by its longest frequent line, which
+    few edits change.  An edited line still begins or ends like the frequent one.
+    A line in fewer than ``min_pages`` texts is never boilerplate.
+    """
+    pages = pages.select(F.col(site).alias("site"), line_keys(F.col("text")).alias("lines"))
+    frequent = stored(frequent_keys(pages, max_share, min_pages), "frequent-lines").withColumnRenamed("site", "_site")
+
+    def known(line: Column) -> Column:
+        return F.struct(line["n"].alias("n"), line["key"].alias("key"), F.coalesce(
+            *[F.when(F.array_contains("keys", line[k]), line[k]) for k in ("key", "head", "tail")]).alias("known"))
+
+    def characters(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["n"])
+
+    own = F.filter("lines", lambda x: x["known"].isNull())
+    repeated = F.transform(F.filter("lines", lambda x: x["known"].isNotNull()), lambda x: F.struct(x["n"], x["known"]))
+    texts = pages.join(frequent, F.col("site").eqNullSafe(F.col("_site"))).select(
+        "site", F.transform("lines", known).alias("lines")).select("site", F.when(
+            characters(own) < OWN_SHARE * characters(F.col("lines")), F.array_max(repeated)["known"]
+        ).otherwise(F.array_max(own)["key"]).alias("of"), F.array_distinct(F.transform(
+            F.filter("lines", lambda x: x["known"] == x["key"]), lambda x: x["key"])).alias("keys"))
+    totals = texts.groupBy(F.col("site").alias("_site")).agg(F.count_distinct("of").alias("_texts"))
+    return (
+        texts.select("site", "of", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count_distinct("of").alias("_count"))
+        .where(F.col("_count") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("_site")))
+        .where(F.col("_count") > max_share * F.col("_texts"))
+        .groupBy("site").agg(F.collect_list("key").alias("keys"))
+    )
+
+
 def drop_boilerplate(pages: DataFrame, site: str = "source", max_share: float = 0.02, min_pages: int = 8) -> DataFrame:
     """``pages`` with boilerplate lines cut out of ``text``, and ``n_dropped_lines`` added.
 
     Every other column stays as it is, but for one already named
     ``n_dropped_lines``, which is replaced.  Blank lines stay.  A null text stays
     null with 0 dropped lines; pages with a null site form a site of their own.
-    A text of nothing but boilerplate becomes empty.
+    A text of nothing but boilerplate becomes empty; copies of an article keep it.
     """
     found = stored(boilerplate_lines(pages, site, max_share, min_pages), "boilerplate")
     rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("at"), F.split("text", "\n").alias("lines"))

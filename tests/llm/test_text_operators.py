@@ -71,6 +71,22 @@ def test_lines_on_many_pages_of_a_site_go(spark, nothing):
     assert lines.drop_boilerplate(nothing).count() == 0
 
 
+def test_copies_of_an_article_keep_its_lines(spark):
+    rng = random.Random(7)
+    article = [words(rng, 20) for _ in range(6)]
+    pages = []
+    for i in range(300):
+        body = list(article) if i % 3 == 0 else [words(rng, 20) for _ in range(3)]
+        if i % 6 == 0:  # a near copy: one word of one line is another
+            changed = body[i // 6 % 6].split()
+            changed[rng.randrange(20)] = f"new{i}"
+            body[i // 6 % 6] = " ".join(changed)
+        pages.append("\n".join(body))
+    rows = [(i, "menu\n" + t, "en", "a", "x", "y") for i, t in enumerate(pages)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(enumerate(pages))
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_groups_of_similar_documents(documents, nothing, texts, size, percent):
     sets = []
