@@ -4,14 +4,15 @@ Of all the suffixes of the texts, only those are kept that begin at a
 minimiser: of every ``WINDOW`` places in a row, the one whose next words have the
 least hash.  The choice depends on content alone, so equal passages keep equal
 places.  Suffixes with the same first ``SEED`` words are sorted by the words
-that follow, each is compared with its neighbours, and the match is extended
-word by word to either side.  A passage of ``SEED + WINDOW - 1`` = 50 words always
+that follow, each is compared with the nearest ones of other documents, and the
+match is extended word by word to either side.  A passage of ``SEED + WINDOW - 1`` = 50 words always
 holds a kept place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,10 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bits of the table that tells which seeds occur twice; a bounded size, whatever the corpus.
 TABLE_BITS = 27
-#: Suffixes with one seed that are sorted in one task.
-SORTED_TOGETHER = 20_000
+#: Suffixes that are put together before they are passed on.
+BATCH_ROWS = 10_000
+#: A match of a document with another one, or a suffix that is still to be compared.
+MATCH = {"doc_id": "long", "other": "long", "begin": "long", "end": "long", "place": "long", "seed": "long", "before": "binary", "after": "binary"}
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -40,10 +43,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def kept_places(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of a text's words, its kept places and their seeds' hashes.
-
-    A seed that the text repeats is kept at its first place only.
-    """
+    """The hashes of a text's words, its kept places and their seeds' hashes."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     h = np.fromiter(map(hashes.__getitem__, words), dtype="uint64", count=len(words))
     if len(h) < SEED:
@@ -55,8 +55,7 @@ def kept_places(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.nd
     width = min(WINDOW, len(seeds))
     least = np.lib.stride_tricks.sliding_window_view(seeds, width).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
-    found, first = np.unique(seeds[places], return_index=True)
-    return h, places[first], found
+    return h, places, seeds[places]
 
 
 def repeated_seeds(documents: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def repeated_seeds(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"seed": np.concatenate([kept_places(t, hashes)[2] for t in batch["text"]] or [[]]).astype("uint64").view("int64")})
+            yield pd.DataFrame({"seed": np.concatenate([np.unique(kept_places(t, hashes)[2]) for t in batch["text"]] or [[]]).astype("uint64").view("int64")})
 
     return documents.select("text").mapInPandas(run, "seed long").groupBy("seed").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
 
@@ -88,7 +87,7 @@ def suffixes(documents: DataFrame, table: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, bits = WordHashes(), shared.value
+        hashes, bits, columns = WordHashes(), shared.value, ["doc_id", "place", "seed", "before", "after"]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -99,19 +98,71 @@ def suffixes(documents: DataFrame, table: np.ndarray) -> DataFrame:
                 for p, s in zip(places[hit].tolist(), seeds[hit].view("int64").tolist()):
                     q = p + REACH
                     rows.append((doc_id, p, s, short[p:q][::-1].tobytes(), short[q + SEED:q + SEED + REACH].tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "place", "seed", "before", "after"])
+                    if len(rows) == BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     return documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInPandas(
         run, "doc_id long, place long, seed long, before binary, after binary")
 
 
-def equal_words(a: pd.Series, b: pd.Series) -> np.ndarray:
-    """How many words two contexts share from their begin on; 0 where ``b`` is null."""
-    blank = bytes(2 * REACH)
-    x, y = (np.frombuffer(b"".join(blank if v is None else v for v in s), dtype="u2").reshape(-1, REACH) for s in (a, b))
+def equal_words(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many words two contexts share from their begin on, row by row."""
     return np.logical_and.accumulate((x == y) & (x != 0), axis=1).sum(axis=1)
 
 
+def compare_runs(rows: pd.DataFrame, first: bool, last: bool) -> tuple[list[pd.DataFrame], pd.DataFrame]:
+    """Matches of all runs in ``rows`` but the last, unless the input ends, and the rows still needed.
+
+    See ``compare_sorted``; ``first`` and ``last`` tell whether the input begins or ends here.
+    """
+    doc, seed, place = (rows[c].to_numpy(dtype="int64") for c in ("doc_id", "seed", "place"))
+    before, after = (np.frombuffer(b"".join(rows[c]), dtype="u2").reshape(-1, REACH) for c in ("before", "after"))
+    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (seed[1:] != seed[:-1])])
+    bounds = np.r_[starts, len(doc)]
+    run = np.repeat(np.arange(len(starts)), np.diff(bounds))
+    due = ~rows["done"].to_numpy(dtype=bool) & (last | (run < len(starts) - 1))
+    found = []
+    for beside in (bounds[run] - 1, bounds[run + 1]):
+        i = np.flatnonzero(due & (beside >= 0) & (beside < len(doc)))
+        i = i[seed[i] == seed[beside[i]]]
+        j = beside[i]
+        found.append(pd.DataFrame({"doc_id": doc[i], "other": doc[j], "begin": place[i] - equal_words(before[i], before[j]),
+                                   "end": place[i] + SEED + equal_words(after[i], after[j])}).assign(place=None, seed=None, before=None, after=None))
+    ends = np.zeros(len(doc), dtype=bool)
+    if first:
+        ends[:bounds[1] + 1] = True
+    rest = max(0, starts[-1] - 1)
+    if last:
+        ends[rest:] = True
+    found.append(rows[ends].assign(other=None, begin=None, end=None))
+    return [x[list(MATCH)] for x in found], rows[rest:].assign(done=np.arange(rest, len(doc)) < starts[-1])
+
+
+def compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Matches of each suffix with the nearest ones of other documents before and after it.
+
+    The suffixes come sorted, those with one seed together.  Those of one
+    document in a row form a run; its neighbours are the last suffix before it
+    and the first one after it.  Rows without ``other`` are the suffixes at both
+    ends of the input, whose neighbours may lie in another part of the order.
+    """
+    held, first = [], True
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch.assign(done=False))
+        begun = held[-2] if len(held) > 1 else batch
+        if all((batch[c] == begun[c].iloc[-1]).all() for c in ("doc_id", "seed")):
+            continue  # the run goes on
+        found, rest = compare_runs(pd.concat(held, ignore_index=True), first, False)
+        held, first = [rest], False
+        yield from found
+    if held:
+        yield from compare_runs(pd.concat(held, ignore_index=True), first, True)[0]
+
+
 def shared_passages(documents: DataFrame, min_words: int = SEED + WINDOW - 1) -> DataFrame:
     """Stretches of at least ``min_words`` words of each document that other documents have as well.
 
@@ -123,24 +174,16 @@ def shared_passages(documents: DataFrame, min_words: int = SEED + WINDOW - 1) ->
     an id count as one document.
     """
     repeated = stored(repeated_seeds(documents), "repeated-seeds")
-    crowded = repeated.where(F.col("k") > SORTED_TOGETHER).select("seed", F.ceil(F.col("k") / SORTED_TOGETHER).alias("parts"))
-    kept = suffixes(documents, seed_table(repeated)).join(crowded, "seed", "left").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
-    ways = []
+    kept = stored(suffixes(documents, seed_table(repeated)), "suffixes")
+    schema, found = ", ".join(f"{k} {v}" for k, v in MATCH.items()), []
     for near, far in (("after", "before"), ("before", "after")):
-        order = Window.partitionBy("seed", "part").orderBy(near, far, "doc_id", "place")
-        ways += [f(F.struct("doc_id", "before", "after")).over(order) for f in (F.lag, F.lead)]
-    beside = kept.select("doc_id", "place", "before", "after", F.array(*ways).alias("near")).select(
-        "doc_id", "place", "before", "after", F.explode(F.array_distinct(F.filter("near", lambda x: x["doc_id"] != F.col("doc_id")))).alias("x")
-    ).select("doc_id", "place", "before", "after", F.col("x.doc_id").alias("other"), F.col("x.before").alias("b"), F.col("x.after").alias("a"))
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "other": batch["other"],
-                                "begin": batch["place"] - equal_words(batch["before"], batch["b"]),
-                                "end": batch["place"] + SEED + equal_words(batch["after"], batch["a"])})
-
-    matches = beside.mapInPandas(extend, "doc_id long, other long, begin long, end long")
+        # ranges of the sorted order, so that a seed of very many documents is dealt over several tasks
+        order = ["seed", near, far, "doc_id", "place"]
+        matches = stored(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare_sorted, schema), "matches")
+        ends = matches.where("other IS NULL").select(*kept.columns)
+        across = ends.repartition("seed").sortWithinPartitions(*order).mapInPandas(compare_sorted, schema)
+        found += [x.where("other IS NOT NULL").select("doc_id", "other", "begin", "end") for x in (matches, across)]
+    matches = reduce(DataFrame.union, found)
     order = Window.partitionBy("doc_id").orderBy("begin", "end", "other")
     return (
         matches.withColumn("reached", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))

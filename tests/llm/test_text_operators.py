@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from equity_panel.llm import (decontamination, lattice, lines, mixing, preferences, quality, ranking, similar_sets,
@@ -124,6 +125,37 @@ def test_shared_passages(documents, nothing, texts):
     assert suffixes.shared_passages(nothing).count() == 0
 
 
+def test_passages_repeated_within_a_document(spark):
+    rng = random.Random(11)
+    passage, own = words(rng, 60), [words(rng, 40) for _ in range(4)]
+    rows = [(1, f"{own[0]} {passage} {own[1]} {passage} {own[2]}"), (2, f"{own[3]} {passage}")]
+    found = suffixes.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").collect()
+    assert sorted((r.first_word, r.n_words) for r in found) == [(40, 60), (140, 60)]
+
+
+def test_suffixes_are_compared_across_the_parts_of_their_order():
+    rng = np.random.default_rng(4)
+    order = ["seed", "after", "before", "doc_id", "place"]
+    # few different contexts, so that documents repeat them and long runs occur
+    table = pd.DataFrame([(s, bytes([1, a]) * 10 + bytes([1, b]) * 15, bytes([1, b]) * suffixes.REACH, d, 1000 * i) for i, (s, a, b, d) in
+                          enumerate(rng.integers(0, [3, 2, 4, 3], (300, 4)).tolist())], columns=order).sort_values(order)
+
+    def reach(parts):
+        """The farthest end of a match for each suffix."""
+        found = pd.concat([x for p in parts for x in suffixes.compare_sorted(iter([p[i:i + 7] for i in range(0, len(p), 7)]))])
+        ends = found[found["other"].isna()][order].sort_values(order)
+        if len(parts) > 1:
+            found = pd.concat([found, *suffixes.compare_sorted(iter([ends]))])
+        found = found[found["other"].notna()]
+        assert (found["doc_id"] != found["other"]).all()
+        return found.assign(place=-(-found["begin"].astype(int) // 1000)).groupby("place")["end"].max().to_dict()
+
+    whole = reach([table])
+    assert len(whole) == 300
+    for n in (1, 5, 40, 100):
+        assert reach([table[i:i + n] for i in range(0, len(table), n)]) == whole
+
+
 def test_edit_distance_and_leaks(spark, documents, texts):
     def least(item, text):
         row = [0] * (len(text) + 1)
