@@ -6,7 +6,8 @@ which hold new text each time.  A branch's importance is the entropy of its
 contents over the site's pages, from 0 (always the same) to 1 (always new);
 for its presentation, the entropy of the child elements it holds.  Branches of
 low importance are removed, and so are those that name themselves as something
-other than the article, which also covers sites with few pages.
+other than the article, which also covers sites with few pages.  A name never
+removes the article itself or most of a page's text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcapti
 MAIN = {"article", "main"}
 #: Elements that never belong to an article.
 OTHER_ELEMENTS = set("nav footer aside form button select dialog menu head".split())
+#: Of these, the ones that some sites put around the whole page.
+WRAPPERS = {"form"}
+#: Words that make a "header" that of the article.
+ARTICLE_WORDS = {"article", "entry", "post"}
 #: Words in a class, id or role that name something other than the article.
 OTHER_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -94,8 +99,11 @@ def branches(source: str | None) -> Iterator[tuple[tuple[str, ...], str, str]]:
                     break
         labels = " ".join(next(filter(None, x), "") for x in LABELS.findall(token[3])).lower()
         inside = any(x.split(".")[0] in MAIN for x in path)
+        names = set(re.split(r"[^a-z0-9]+", labels))
+        if inside or names & ARTICLE_WORDS:
+            names.discard("header")
         other = tag in OTHER_ELEMENTS or tag == "header" and not inside or (
-            tag not in MAIN | {"body", "html"} and not OTHER_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", labels)))
+            tag not in MAIN | {"body", "html"} and not OTHER_WORDS.isdisjoint(names))
         if tag not in INLINE or other:
             path.append("-" * other + tag + "".join("." + x for x in labels.split()))
             if tag not in INLINE:
@@ -123,14 +131,34 @@ def style_nodes(source: str | None) -> list[tuple[str, int, int]]:
     return [(k, *v) for k, v in nodes.items()]
 
 
+def wrappers(parts: list[tuple[tuple[str, ...], str, str]], removed: set[str]) -> set[tuple[str, ...]]:
+    """Branches named as something else that hold the page's one article or most of its text."""
+    sizes, total, articles = {}, 0, []
+    for path, kind, text in parts:
+        tags = [x.lstrip("-").split(".")[0] for x in path]
+        named = [i for i, x in enumerate(path) if x[0] == "-"]
+        if any(tags[i] in OTHER_ELEMENTS - WRAPPERS | {"header"} for i in named) or removed and not removed.isdisjoint(containers(path)):
+            continue
+        if kind == "text":
+            n = len(text.strip())
+            total += n
+            for i in named:
+                sizes[path[:i + 1]] = sizes.get(path[:i + 1], 0) + n
+        elif tags and tags[-1] in MAIN and MAIN.isdisjoint(tags[:-1]):
+            articles.append({path[:i + 1] for i in named})
+    return {k for k, n in sizes.items() if 2 * n > total}.union(*articles if len(articles) == 1 else [])
+
+
 def main_text(source: str | None, removed: set[str]) -> str:
     """The page's article without the ``removed`` branches: its blocks, with an empty line between them."""
     marked, rest, last = [], [], None
-    for path, kind, text in branches(source):
+    parts = list(branches(source))
+    stay = wrappers(parts, removed)
+    for path, kind, text in parts:
         if kind == "open":
             last = None
             continue
-        if any(x[0] == "-" for x in path) or removed and not removed.isdisjoint(containers(path)):
+        if any(x[0] == "-" and path[:i] not in stay for i, x in enumerate(path, 1)) or removed and not removed.isdisjoint(containers(path)):
             continue
         for blocks, fits in ((marked, any(x.split(".")[0] in MAIN for x in path)), (rest, True)):
             if fits:

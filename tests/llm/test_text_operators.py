@@ -195,6 +195,14 @@ def test_main_text():
     assert site_trees.main_text(None, set()) == site_trees.main_text("<nav>x", set()) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='site no-sidebar'", "form"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_names_never_remove_the_article(wrapper, article):
+    page = (f"<body><{wrapper}><nav>menu</nav><{article}><div class='entry-header'><h1>Title</h1></div><p>a text of some length</p></{article}>"
+            f"<div class='sidebar'>links</div></{wrapper.split()[0]}><footer>f</footer>")
+    assert site_trees.main_text(page, set()) == "Title\n\na text of some length"
+
+
 def test_ranking_tells_noise_from_text(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, 80) if i % 2 else " ".join(f"w{rng.randrange(99)}###" for _ in range(80))) for i in range(80)] + [(None, None)]
