@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_panel.llm import decontamination, lattice, lines, mixing, quality, ranking, similar_sets, site_trees, suffixes
+from equity_panel.llm import (decontamination, lattice, lines, mixing, phrases, pieces, quality, ranking, similar_sets,
+                              site_trees, suffixes)
 
 
 def id_remainder(divisor: int = 5) -> Column:
@@ -15,6 +16,11 @@ def id_remainder(divisor: int = 5) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
 
 
+def default_tokenizer() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
     return mixing.mixed_documents(spark.read.parquet(f"{root}/documents.parquet")).select(
@@ -42,7 +48,7 @@ def lattice_likelihood(spark: SparkSession, root: str, tokenizer: str | None = N
 
     ``tokenizer`` is a SentencePiece model; by default the one in ``TOKENIZER_DIR``.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = tokenizer or default_tokenizer()
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.coalesce(id_remainder() == 1, F.lit(False))
     return lattice.score_texts(documents.select("doc_id", "text", held_out.alias("held_out")), tokenizer)
@@ -71,3 +77,21 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return site_trees.extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens every document has, and digests of its ids and of the text they decode to.
+
+    ``tokenizer`` is a SentencePiece model; by default the one in ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or default_tokenizer()
+    encoded = pieces.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), tokenizer)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoder(tokenizer)("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, for every language."""
+    return phrases.mine_phrases(spark.read.parquet(f"{root}/documents.parquet"))
