@@ -6,9 +6,10 @@ that in one.  The first pass counts every phrase of a shard and keeps those with
 share; the phrases of all shards together are the candidates.  The second pass counts
 the candidates in all texts.
 
-The first pass knows phrases by a 64-bit hash, the second by their words.  In the
+The first pass knows phrases by a 40-bit hash, the second by their words.  In the
 second, a bitmap of the candidates' hashes spares most other phrases the shuffle; it
-has a fixed size, and what it lets through in vain is counted and dropped.
+has a fixed size.  Phrases that only share a hash or a bit with a candidate are counted
+as well and then dropped.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ ship_by_value(__name__)
 
 #: Characters that end a piece of text; no phrase runs across them.
 BORDERS = b".,;:!?\n\x0b\x0c\r"
-#: Words counted at a time within a task.
-CHUNK_WORDS = 2_000_000
-#: Bits of the bitmap of candidates (64 MB), and of one of the rows it is built in.
-FILTER_BITS, ROW_BITS = 1 << 29, 1 << 15
+#: Words split at a time within a task, and phrases counted at a time.
+CHUNK_WORDS, HELD = 400_000, 6_000_000
+#: Bits of the bitmap of candidates (32 MB), and of one of the rows it is built in.
+FILTER_BITS, ROW_BITS = 1 << 28, 1 << 15
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TO_LINES = bytes.maketrans(BORDERS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(BORDERS) + b" abcdefghijklmnopqrstuvwxyz")
 
@@ -80,13 +81,21 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
 
 def shard_candidates(texts: DataFrame, max_words: int, min_count: int, shards: int) -> DataFrame:
     """``phrase``: hashes of the phrases that have their share of ``min_count`` in one of the shards."""
+    def counted(held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        found, n = np.unique(np.concatenate(held) >> np.uint64(24), return_counts=True)
+        for start in range(0, len(found), 500_000):
+            part = slice(start, start + 500_000)
+            yield pd.DataFrame({"phrase": found[part].view("int64"), "n": n[part].astype("int32")})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for chunk in chunks(batches):
-            for size in range(1, max_words + 1):
-                found, n = np.unique(chunk.phrases(size)[0], return_counts=True)
-                for start in range(0, len(found), 500_000):
-                    part = slice(start, start + 500_000)
-                    yield pd.DataFrame({"phrase": found[part].view("int64"), "n": n[part].astype("int32")})
+            held += [chunk.phrases(size)[0] for size in range(1, max_words + 1)]
+            if sum(map(len, held)) > HELD:
+                yield from counted(held)
+                held = []
+        if held:
+            yield from counted(held)
 
     share = -(-min_count // shards)
     # a shard is every so many parts of the input, so that a task counts for one shard only
@@ -118,7 +127,7 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int, shards: i
             yield pd.DataFrame({"lang": chunk.langs, "phrase": None, "words": 0, "n": total})
             for size in range(1, max_words + 1):
                 found, first = chunk.phrases(size)
-                place = found.view("int64") % FILTER_BITS
+                place = (found >> np.uint64(24)).view("int64") % FILTER_BITS
                 may_be = known.value[place >> 3] >> (place & 7).astype("uint8") & 1 == 1
                 _, at, n = np.unique(found[may_be], return_index=True, return_counts=True)
                 at = first[may_be][at]

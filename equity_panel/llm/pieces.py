@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ ship_by_value(__name__)
 
 SPACE = "▁"
 #: Words and token pairs that a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 200_000
+#: Texts whose ids are passed on at a time.
+SLICE = 256
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -193,26 +196,29 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode(t) for t in batch["text"]]})
+            for start in range(0, len(batch), SLICE):
+                part = batch.iloc[start:start + SLICE]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [np.array(encoder.encode(t), dtype="int32") for t in part["text"]]})
 
     return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
-def join_surfaces(ids: list[int], vocabulary: Vocabulary) -> str:
+def join_surfaces(ids: list[int], surfaces: list[bytes], blank_first: frozenset[int]) -> str:
     """The text of a list of ids; a byte that is no part of a character becomes U+FFFD."""
     codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
-    text = b"".join(map(vocabulary.surfaces.__getitem__, ids)).decode("utf-8", "each_byte")
+    text = b"".join(map(surfaces.__getitem__, ids)).decode("utf-8", "each_byte")
     # without the blank that encoding puts before every text
-    first = next((i for i in ids if vocabulary.surfaces[i]), None)
-    return text[1:] if first in vocabulary.blank_first else text
+    first = next((i for i in ids if surfaces[i]), None)
+    return text[1:] if first in blank_first else text
 
 
 def decoder(model_file: str) -> Callable:
     """A column function from ids to their text; null gives null."""
     vocabulary = Vocabulary(model_file)
+    surfaces, blank_first = vocabulary.surfaces, vocabulary.blank_first
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else join_surfaces(row, vocabulary) for row in ids], dtype=object)
+        return pd.Series([None if row is None else join_surfaces(row, surfaces, blank_first) for row in ids], dtype=object)
 
     return decode

@@ -36,6 +36,7 @@ def test_equals_a_count_of_everything(spark, monkeypatch):
     texts = [" ".join(rng.choices(vocabulary, k=rng.choice([1, 2, 30, 200]))) for _ in range(150)]
     rows = [(t, [None, "en", "de"][i % 3]) for i, t in enumerate([*texts, None, "", " . ", "same words here " * 3000, *["a copied text"] * 12])]
     monkeypatch.setattr(phrases, "CHUNK_WORDS", 300)
+    monkeypatch.setattr(phrases, "HELD", 5000)
     documents = spark.createDataFrame([(i, t, lang, "x", "y") for i, (t, lang) in enumerate(rows)], DOCS).repartition(7)
     found = sorted(tuple(r) for r in phrases.mine_phrases(documents, top=40).collect())
     assert found == brute_force(rows, 40)

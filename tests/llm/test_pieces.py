@@ -43,7 +43,7 @@ def test_decoding_any_ids(library):
     rng, vocabulary = random.Random(8), pieces.Vocabulary(MODEL)
     for _ in range(3000):
         ids = [rng.choice([rng.randrange(259), rng.randrange(32_000)]) for _ in range(rng.randrange(1, 8))]
-        assert pieces.join_surfaces(ids, vocabulary) == library.decode(ids), ids
+        assert pieces.join_surfaces(ids, vocabulary.surfaces, vocabulary.blank_first) == library.decode(ids), ids
 
 
 def test_no_rows(spark):
