@@ -30,7 +30,7 @@ ship_by_value(__name__)
 #: Characters that end a piece of text; no phrase runs across them.
 BORDERS = b".,;:!?\n\x0b\x0c\r"
 #: Words split at a time within a task, and phrases counted at a time.
-CHUNK_WORDS, HELD = 400_000, 6_000_000
+CHUNK_WORDS, HELD = 250_000, 5_000_000
 #: Bits of the bitmap of candidates (32 MB), and of one of the rows it is built in.
 FILTER_BITS, ROW_BITS = 1 << 28, 1 << 15
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +67,7 @@ def hashed(text: str) -> int:
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
     """The texts of a task, about ``CHUNK_WORDS`` words at a time."""
     hashes, langs, texts, size = WordHashes(), [], [], 0
+    hashes.limit = 100_000
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             langs.append(lang)
@@ -79,10 +80,20 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
         yield Chunk(langs, texts, hashes)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an array, which is sorted in place, and how often each occurs."""
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], np.diff(first, append=len(keys))
+
+
 def shard_candidates(texts: DataFrame, max_words: int, min_count: int, shards: int) -> DataFrame:
     """``phrase``: hashes of the phrases that have their share of ``min_count`` in one of the shards."""
     def counted(held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-        found, n = np.unique(np.concatenate(held) >> np.uint64(24), return_counts=True)
+        keys = np.concatenate(held)
+        held.clear()
+        keys >>= np.uint64(24)
+        found, n = tally(keys)
         for start in range(0, len(found), 500_000):
             part = slice(start, start + 500_000)
             yield pd.DataFrame({"phrase": found[part].view("int64"), "n": n[part].astype("int32")})
@@ -93,7 +104,6 @@ def shard_candidates(texts: DataFrame, max_words: int, min_count: int, shards: i
             held += [chunk.phrases(size)[0] for size in range(1, max_words + 1)]
             if sum(map(len, held)) > HELD:
                 yield from counted(held)
-                held = []
         if held:
             yield from counted(held)
 

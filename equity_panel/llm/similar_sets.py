@@ -43,8 +43,10 @@ CROWDED = 50
 class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
+    limit = 500_000
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > self.limit:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
