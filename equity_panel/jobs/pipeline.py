@@ -20,6 +20,7 @@ from equity_panel.operators.landing import delivery_versions, quarantine, rule_c
 from equity_panel.operators.reshape import drop_empty_rows, filter_date_range, pivot_to_wide, stack_to_long, wide_cells, wide_shape
 from equity_panel.operators.reshape import transform_prices as stack_prices
 from equity_panel.operators.returns import daily_returns as add_returns
+from equity_panel.operators.universe import current_universe
 from equity_panel.plans import refresh
 from equity_panel.plans.incremental import materialised
 from equity_panel.schemas import (
@@ -32,7 +33,7 @@ from equity_panel.schemas import (
 )
 from equity_panel.session import run_folder
 from equity_panel.sources import factors as factor_files
-from equity_panel.sources.readers import read_dataset, table_path
+from equity_panel.sources.readers import read_dataset, table_path, union_frames
 from equity_panel.sources.writers import write_monthly, write_table, write_yearly
 
 
@@ -136,8 +137,6 @@ def period_gaps(spark: SparkSession, root: str) -> DataFrame:
 def universe_prices(spark: SparkSession, root: str, start: dt.date = dt.date(2010, 1, 1),
                     end: dt.date | None = None) -> DataFrame:
     """Clean prices of the current index universe from ``start`` (before ``end``)."""
-    from equity_panel.operators.universe import current_universe
-
     members = current_universe(common.pages(spark, root)).select("ticker").distinct()
     prices = filter_date_range(common.landed(spark, root), start, end)
     from equity_panel.operators.joins import size_checked_broadcast
@@ -163,6 +162,19 @@ def extract_prices_wide(spark: SparkSession, root: str) -> DataFrame:
     return wide_cells(spark.read.parquet(f"{out}/prices_wide"))
 
 
+def extract_index_prices(spark: SparkSession, root: str, start: dt.date | None = dt.date(2010, 1, 1),
+                         end: dt.date | None = None) -> DataFrame:
+    """From each index's newest member page to the stored wide prices of its members.
+
+    Writes one wide dataset per index, by year and month, from ``start`` on and before
+    ``end``.  Returns their rows as cell names and values per url and date.
+    """
+    prices = filter_date_range(common.landed(spark, root), start, end)
+    paths = refresh.write_index_prices(current_universe(common.pages(spark, root)), prices, run_folder(spark, "extract_index_prices"))
+    nothing = spark.createDataFrame([], "url string, date date, cell_names array<string>, cell_values array<double>")
+    return union_frames([nothing, *[wide_cells(spark.read.parquet(path)).withColumn("url", F.lit(url)) for url, path in paths.items()]])
+
+
 def _refreshed(spark: SparkSession, root: str, out: str) -> DataFrame:
     return refresh.full_refresh(spark, common.bars(spark, root), common.pages(spark, root),
                                 common.factor_lines(spark, root), common.price_panel(spark, root), out)

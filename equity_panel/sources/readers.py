@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,12 @@ def read_dataset(spark: SparkSession, path: str, pattern: str | None = None) ->
         reader = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     try:
         return reader.parquet(path)
-    except AnalysisException as err:
+    except (AnalysisException, Py4JJavaError) as err:  # footers are merged in a job, whose error arrives as Java's
         msg = str(err)
         if "UNABLE_TO_INFER_SCHEMA" in msg and not pattern:
             # files in plain (not key=value) sub-folders: look them up recursively
             return read_dataset(spark, path, "*.parquet")
-        if "CANNOT_MERGE" not in msg and "merge" not in msg.lower():
+        if "CANNOT_MERGE" not in msg:
             raise
     files = (
         spark.read.option("recursiveFileLookup", "true")
