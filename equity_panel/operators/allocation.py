@@ -42,10 +42,11 @@ def exposures(returns_factors: DataFrame, min_obs: int = 30) -> DataFrame:
 def minimum_variance_portfolios(members: DataFrame, exposed: DataFrame, covariance: np.ndarray) -> DataFrame:
     """``url, ticker, weight, portfolio_variance`` of the members (``url, ticker``) that have exposures.
 
-    The weights of an index add up to 1 and may be negative.
+    The weights of an index add up to 1 and may be negative.  Members whose returns the
+    factors explain to the last digit have no risk of their own and are left out.
     """
     k = len(BETA_NAMES)
-    held = size_checked_broadcast(members.distinct().join(exposed, "ticker"))
+    held = size_checked_broadcast(members.distinct().join(exposed.where("own_variance > 0"), "ticker"))
     share = 1 / F.col("own_variance")
     sums = held.groupBy("url").agg(
         F.sum(share).alias("total"), *[F.sum(F.col(b) * share).alias(f"b{i}") for i, b in enumerate(BETA_NAMES)],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_panel.schemas import FACTORS
@@ -145,3 +145,48 @@ def extract_period_factors(lines: DataFrame, start: dt.date | None = DEFAULT_STA
     cols = FACTORS + (["rf"] if keep_rf else [])
     scale = (lambda c: F.col(c) / F.lit(100.0)) if rescale else F.col
     return out.select("frequency", "period_start", *[scale(c).alias(c) for c in cols])
+
+
+#: Period keys by their length: frequency and date pattern.
+PERIODS = {8: ("daily", "yyyyMMdd"), 6: ("monthly", "yyyyMM"), 4: ("annual", "yyyy")}
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def read_factor_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of downloaded factor files: ``file_id, line_no, line``.
+
+    Each file lies in a folder ``file_id=<number>``.  It is read whole, as its lines have
+    an order and it is no longer than a feed's history.
+    """
+    files = spark.read.schema("value string, file_id long").option("wholetext", "true").text(folder)
+    return files.select("file_id", F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+
+
+def parse_factor_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of factor files with their period and values as fractions; ``parsed`` is false for broken ones.
+
+    A data line starts with eight, six or four digits and a comma.  It is broken if the
+    digits are no date, if it hasn't six fields, or if a field is neither empty nor a number.
+    """
+    data = lines.withColumn("parts", F.split(F.regexp_replace("line", r"\r$", ""), ",")).withColumn(
+        "digits", F.when(F.col("line").rlike("^([0-9]{8}|[0-9]{6}|[0-9]{4}),"), F.length(F.col("parts")[0]))).where("digits IS NOT NULL")
+    by_length = lambda value: F.coalesce(*[F.when(F.col("digits") == n, value(*p)) for n, p in PERIODS.items()])
+    fields = F.transform(F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))), lambda x: F.trim(x))
+    data = data.select(
+        "file_id", "line_no", "line", fields.alias("fields"), by_length(lambda name, _: F.lit(name)).alias("frequency"),
+        by_length(lambda _, pattern: F.try_to_timestamp(F.col("parts")[0], F.lit(pattern))).cast("date").alias("period_start"))
+    parsed = (F.col("period_start").isNotNull() & (F.size("fields") == len(FILE_COLUMNS))
+              & F.forall("fields", lambda x: (x == "") | x.rlike(NUMBER)))
+    return data.select("file_id", "line_no", "line", "frequency", "period_start", parsed.alias("parsed"), *[
+        (F.get("fields", F.lit(i)).try_cast("double") / 100).alias(c) for i, c in enumerate(FILE_COLUMNS)])
+
+
+def load_factor_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """All periods of all factor files in one table; data lines that don't parse are written to ``quarantine``.
+
+    Returns ``file_id, frequency, period_start`` and the six values as fractions.  Of a
+    period that a file repeats, the last good line counts.
+    """
+    rows = parse_factor_lines(read_factor_files(spark, folder))
+    rows.where(~F.col("parsed")).select("file_id", "line_no", "line").write.mode("overwrite").parquet(quarantine)
+    return last_line_per_key(rows.where("parsed"), ["file_id", "frequency", "period_start"])

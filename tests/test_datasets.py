@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from equity_panel.jobs import common, pipeline
+from equity_panel.operators.reshape import drop_empty_rows
 from equity_panel.operators.universe import current_universe
 from equity_panel.plans import refresh
 from equity_panel.schemas import BAR_FIELDS, LONG_PRICE_COLUMNS
@@ -67,3 +70,24 @@ def test_universe_prices_are_the_members_from_start_to_end(spark):
     want = {(r.ticker, r.date) for r in common.landed(spark, root).collect() if r.ticker in members and start <= r.date < end}
     got = [(r.ticker, r.date) for r in pipeline.universe_prices(spark, root, start, end).collect()]
     assert set(got) == want and len(got) == len(want) > 0
+
+
+def test_refresh_stores_what_the_operators_compute(spark):
+    root, out = data_dir("sf0.001"), run_folder(spark, "test")
+    refresh.full_refresh(spark, common.bars(spark, root), common.pages(spark, root), common.factor_lines(spark, root),
+                         common.price_panel(spark, root), out, publish_to=f"{out}/lake")
+    prices = drop_empty_rows(common.landed(spark, root))
+    returns = common.returns(spark, root)
+    want = {"prices": prices, "returns": returns, "factors": common.factors(spark, root), "prices_wide": prices.select("date").distinct(),
+            "returns_factors": returns.join(common.factors(spark, root), "date", "left")}
+    listed = {}
+    for r in refresh.write_manifest(spark, out).collect():
+        listed[r.dataset] = listed.get(r.dataset, 0) + r.n_rows
+    assert listed.keys() == want.keys()
+    for name, rows in want.items():
+        columns = [c for c in rows.columns if c not in ("exchange", "currency")]
+        rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in rows.select(*columns).dtypes]
+        for place in (out, f"{out}/lake"):
+            stored = refresh.read_output(spark, place, name)
+            assert stored.count() == rows.count() == listed[name] > 0
+            assert stored.select(*rounded).exceptAll(rows.select(*rounded)).count() == 0, name
