@@ -9,11 +9,12 @@ bitmaps of the whole sets (see ``parity``).  Frequent n-grams come last in every
 the prefixes selective.  Which ones are frequent is estimated from part of the
 documents; this changes the cost, never the result.
 
-Documents with the same set are handled as one.  Where many documents share a
-prefix token, as near copies of one text do, each is first compared with a
-single one; the links found join most of
-them into one component, and after that only documents of different components
-are still candidates.
+Documents with the same set are handled as one.  Where many documents share a prefix
+token, as near copies of one text do, each is first compared with a single leader, the one
+with the fewest rare n-grams.  Documents near a leader are then compared by what sets them
+apart from it: two that aren't both linked to it can only be similar if they share such a
+difference, which copies with edits of their own don't.  All other documents are compared
+by their prefixes.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
 ORDERS = np.array([1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype="uint64")
 #: Every so many documents are looked at to find frequent n-grams, which occur in at least FREQUENT of them.
 SAMPLED, FREQUENT, MAX_FREQUENT = 16, 4, 500_000
-#: Documents with one prefix token from which on they are first compared with a single one of them.
-CROWDED = 50
+#: Documents with one prefix token from which on they are first compared with a single one of them,
+#: and how many times as far apart as similar ones a document and its leader may be.
+CROWDED, NEAR = 50, 4
 
 
 class WordHashes(dict):
@@ -69,8 +71,8 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> list[np.ndarray]:
-    """The first tokens of a set under each order, in that order."""
+def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """How many tokens of a set are rare, and its first tokens under each order, in that order."""
     n = len(tokens)
     length = n - -(-percent * n // 100) + 1
     last = np.zeros(n, dtype="uint64")
@@ -78,7 +80,7 @@ def prefixes(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> list[np.
         place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
         last[frequent[place] == tokens] = 1 << 63
     keys = [tokens * order >> np.uint64(1) | last for order in ORDERS]
-    return [tokens[np.argsort(k, kind="stable")[:length]] if n else tokens for k in keys]
+    return n - np.count_nonzero(last), [tokens[np.argsort(k, kind="stable")[:length]] if n else tokens for k in keys]
 
 
 def parity(tokens: np.ndarray) -> np.ndarray:
@@ -113,7 +115,7 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, same, prefix, others, bitmap``: set size, the set's own hash, its prefixes and its parities.
+    """``doc_id, n, rare, same, prefix, others, bitmap``: set size, its rare tokens, its own hash, its prefixes and its parities.
 
     ``others`` has the prefixes under the orders but the first, cut to 16 bits.
     """
@@ -125,14 +127,14 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 tokens = shingle_set(text, size, hashes)
-                first, *others = prefixes(tokens, percent, frequent.value)
-                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), first.view("int64"),
+                rare, (first, *others) = prefixes(tokens, percent, frequent.value)
+                rows.append((len(tokens), rare, xxhash.xxh3_128_digest(tokens.tobytes()), first.view("int64"),
                              [x.astype("uint16").view("int16") for x in others], parity(tokens)))
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n", "same", "prefix", "others", "bitmap"])], axis=1)
+                rows, columns=["n", "rare", "same", "prefix", "others", "bitmap"])], axis=1)
 
     return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, same binary, prefix array<long>, others array<array<short>>, bitmap array<long>")
+        run, "doc_id long, n long, rare long, same binary, prefix array<long>, others array<array<short>>, bitmap array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -186,6 +188,40 @@ def similar_pairs(pairs: DataFrame, sketch: DataFrame, documents: DataFrame, siz
         100 * shared >= percent * (F.size("t_a") + F.size("tokens") - shared)).select("a", "b")
 
 
+def differences(index: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, leader, n, n_leader, own, missing``: documents near the leader of a crowded token, and what sets them apart.
+
+    ``own`` are the tokens that only the document has, ``missing`` those that only the leader has.
+    """
+    led = stored(index.where((F.col("k") > CROWDED) & F.col("rare").isNotNull() & F.col("first.a").isNotNull()).groupBy("doc_id").agg(
+        F.min("first").alias("first")).select("doc_id", F.col("first.a").alias("leader")).where("doc_id <> leader"), "led-documents")
+    ends = stored(led.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct(), "wanted-documents")
+    sets = stored(shingles(join_narrow(documents, ends, "doc_id", "left_semi"), size), "candidate-sets")
+    leaders = join_narrow(sets.withColumnRenamed("doc_id", "leader").withColumnRenamed("tokens", "theirs"),
+                          stored(led.select("leader").distinct(), "leaders"), "leader", "left_semi")
+    apart = join_narrow(sets, led, "doc_id").join(leaders, "leader").select(
+        "doc_id", "leader", F.size("tokens").alias("n"), F.size("theirs").alias("n_leader"),
+        F.array_except("tokens", "theirs").alias("own"), F.array_except("theirs", "tokens").alias("missing"))
+    return stored(apart.where(may_reach((F.size("own") + F.size("missing")) / NEAR, F.col("n") + F.col("n_leader"), percent)), "differences")
+
+
+def pairs_by_differences(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents with one leader that may be similar though not both are similar to it.
+
+    If ``x`` isn't similar to the leader but ``y`` is similar to ``x``, they share more than half of
+    ``y``'s differences, a little more or less if ``y`` is shorter or longer than the leader.  So among
+    the rest of them and one more, in any fixed order, is one that ``x`` has too.
+    """
+    total = F.size("own") + F.size("missing")
+    linked = may_reach(total, F.col("n") + F.col("n_leader"), percent)
+    # tokens the leader lacks come first: few documents share them
+    ordered = F.concat(F.array_sort("own"), F.array_sort("missing"))
+    enough = F.greatest(F.ceil((total + (100 - percent) * (F.col("n") - F.col("n_leader")) / (100 + percent)) / 2), F.lit(1)).cast("int")
+    some = apart.select("leader", F.col("doc_id").alias("y"), F.explode(F.slice(ordered, 1, enough)).alias("token"))
+    every = apart.where(~linked).select("leader", F.col("doc_id").alias("x"), F.explode(ordered).alias("token"))
+    return every.join(some, ["leader", "token"]).where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -201,19 +237,23 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     sketch = stored(sketches(known, size, percent), "sketches")
     first = stored(sketch.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("a")), "distinct-sets")
     single = join_narrow(sketch.where(F.col("n") * (100 - percent) >= percent), first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    # the mark tells apart different documents with one id
-    places = single.select("doc_id", "n", F.hash("same").alias("mark"), F.posexplode("prefix").alias("place", "token"))
-    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min("doc_id").alias("a")).where("k > 1"),
-                    "shared-tokens")
+    repeated = stored(single.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    # the mark tells apart different documents with one id, which have no leader
+    places = join_narrow(single, repeated, "doc_id", "left").select(
+        "doc_id", "n", F.when(F.col("repeated").isNull(), F.col("rare")).alias("rare"), F.hash("same").alias("mark"),
+        F.posexplode("prefix").alias("place", "token"))
+    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min(F.when(
+        F.col("rare").isNotNull(), F.struct("rare", F.col("doc_id").alias("a")))).alias("first")).where("k > 1"), "shared-tokens")
     index = stored(join_narrow(places, shared, "token"), "token-index")
     alike = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    sizes = stored(index.where("a = doc_id").select("a", F.col("n").alias("n_a")).distinct(), "set-sizes")
-    star = join_narrow(index.where((F.col("a") < F.col("doc_id")) & (F.col("k") > CROWDED)), sizes, "a").where(alike("n", "n_a")).select("a", F.col("doc_id").alias("b"))
-    star = stored(similar_pairs(star, sketch, known, size, percent), "star-links")
-    grouped = stored(join_narrow(index.select("token", "doc_id", "n", "mark", "place"), components(star).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", "n", "mark", "place", F.coalesce("component", "doc_id").alias("part")), "grouped-index")
-    # components whose set sizes are too far apart to reach the similarity are never paired
+    apart_from_leader = differences(index, known, size, percent)
+    star = apart_from_leader.where(may_reach(F.size("own") + F.size("missing"), F.col("n") + F.col("n_leader"), percent)).select(
+        F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    groups = stored(apart_from_leader.select("doc_id", "leader"), "groups")
+    grouped = stored(join_narrow(index.select("token", "doc_id", "n", "mark", "place"), groups, "doc_id", "left").select(
+        "token", "doc_id", "n", "mark", "place", F.coalesce("leader", "doc_id").alias("part")), "grouped-index")
+    # groups whose set sizes are too far apart to reach the similarity are never paired
     parts = grouped.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     across = parts.join(parts.select("token", F.col("part").alias("other"), F.col("low").alias("low_2"), F.col("high").alias("high_2")), "token").where(
         (F.col("part") < F.col("other")) & (100 * F.col("high") >= percent * F.col("low_2"))
@@ -227,7 +267,8 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     left = lambda x: F.col(f"n_{x}") - F.ceil(percent * F.col(f"n_{x}") / 100) + 1 - F.col(f"end_{x}")
     apart = F.col("end_x") + F.col("end_y") - 2 * F.col("shared") + F.least(left("x"), left("y"))
     pairs = shares.where(may_reach(apart, F.col("n_x") + F.col("n_y"), percent))
-    rest = similar_pairs(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), sketch, known, size, percent)
+    pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).unionByName(pairs_by_differences(apart_from_leader, percent))
+    rest = similar_pairs(pairs, sketch, known, size, percent)
 
     same = sketch.select("doc_id", "same").join(first, "same").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
     found = components(star.unionByName(rest).unionByName(same)).withColumnRenamed("node", "doc_id")

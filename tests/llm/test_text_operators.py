@@ -228,3 +228,27 @@ def test_lattice_sums_over_all_segmentations():
         model.expected_uses(word, uses)
         assert sum(len(k) * v for k, v in uses.items()) == pytest.approx(len(word) + 1)
     assert math.isfinite(model.log_probability("é" * 3000))
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_large_group_of_edited_copies(spark, monkeypatch, size, percent):
+    """Copies of one text with up to a dozen edits of their own, some of them copied again, deleted from or added to."""
+    monkeypatch.setattr(similar_sets, "CROWDED", 5)
+    rng = random.Random(size)
+    base, texts = words(rng, 150, 5000).split(), []
+    for i in range(260):
+        text = list(rng.choice(texts) if texts and i % 4 == 0 else base)
+        for _ in range(rng.randrange(12)):
+            text[rng.randrange(len(text))] = rng.choice([f"new{i}-{rng.random()}", f"word{rng.randrange(5)}"])
+        start = rng.randrange(100)
+        texts.append(text[:start] + text[start + rng.randrange(40):] if i % 5 == 0 else text + texts[-1][:i % 7 * 5] if i % 5 == 1 else text)
+    sets = [{tuple(t[i:i + size]) for i in range(len(t) - size + 1)} for t in texts]
+    least = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= percent * len(x | y) and least[i] != least[j]:
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = [new if k == old else k for k in least]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_sets.similar_documents(documents, size, percent).collect()}
+    assert found == dict(enumerate(least)) and 5 < len(set(least)) < 255
