@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, root)`` and returns the documents it keeps;
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, with the words taken (``taken``, repeats counted) and their source's ``target``."""
-    mix = mixing.mixed_documents(docs).where("taken > 0").select("doc_id", "text_key", "size", "target", "taken").distinct()
-    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
-    added = ["size", "target", "taken"]
-    return keyed.join(mix, ["doc_id", "text_key"]).select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
+    """The documents that the mix takes, with the words taken (``taken``, repeats counted) and their source's ``target``.
+
+    Texts stay whole: a reader repeats or cuts them by ``taken`` and ``size``.  Rows are
+    told apart by their place in the files, as ids may be missing or repeated.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not read from files
+        docs = stored(docs, "documents-to-mix")
+    placed = docs.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+    mix = mixing.mixed_documents(placed, carry=("_row",)).where("taken > 0").select("_row", "size", "target", "taken")
+    return placed.drop("size", "target", "taken").join(mix, "_row").drop("_row")
 
 
 STAGES = [

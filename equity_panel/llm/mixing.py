@@ -113,32 +113,33 @@ def mix(documents: DataFrame, targets: DataFrame, block_words: int = 8192, seed:
 def shuffled(documents: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
     """Adds ``source_no, source_size, target`` and ``place``: the words before a document on its source's line.
 
-    The order is that of a hash of ``doc_id``, so reruns agree.
+    The order is that of a hash of ``doc_id``, then of the text's, so reruns agree.
     """
     return running_start(
         documents.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source").withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - BUCKET_BITS)),
-        NUMBER, "_bucket", ["_hash", "doc_id", "size"], "size", "place",
+        NUMBER, "_bucket", ["_hash", "doc_id", "text_key"], "size", "place",
     ).drop("_hash", "_bucket")
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
-                    block_words: int = 8192) -> DataFrame:
+                    block_words: int = 8192, carry: tuple[str, ...] = ()) -> DataFrame:
     """How much of every document the mix takes, repeats counted.
 
-    ``documents`` has ``doc_id, text, source``; other columns are left out.
+    ``documents`` has ``doc_id, text, source``; other columns are left out, but for
+    those that ``carry`` names.  Ids may be null or repeated: every row counts by itself.
     Returns ``doc_id, text_key, source, size, source_size, target, taken``, one
     row per input row.  ``text_key`` is the xxhash64 of the text.  Null and blank
     texts have size 0 and are never taken; a null source is a source like any
     other; an empty table gives no rows.
     """
-    sizes = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "source",
+    sizes = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "source", *carry,
                                     F.size(words(F.col("text"))).cast("long").alias("size")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, max_repeats), "mix-targets")
     placed = stored(shuffled(sizes, targets), "mix-places")
     taken = mix(placed, targets, block_words).groupBy(NUMBER, "place").agg(F.sum("n_words").alias("_taken"))
-    columns = ["doc_id", "text_key", "source", "size", "source_size", "target"]
+    columns = ["doc_id", "text_key", "source", "size", "source_size", "target", *carry]
     return (
         placed.where("size > 0").join(taken, [NUMBER, "place"], "left")
         .select(*columns, F.coalesce("_taken", F.lit(0)).alias("taken"))
