@@ -30,7 +30,7 @@ ship_by_value(__name__)
 #: Characters that end a piece of text; no phrase runs across them.
 BORDERS = b".,;:!?\n\x0b\x0c\r"
 #: Words split at a time within a task, and phrases counted at a time.
-CHUNK_WORDS, HELD = 250_000, 5_000_000
+CHUNK_WORDS, HELD = 250_000, 4_000_000
 #: Bits of the bitmap of candidates (32 MB), and of one of the rows it is built in.
 FILTER_BITS, ROW_BITS = 1 << 28, 1 << 15
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -110,7 +110,8 @@ def shard_candidates(texts: DataFrame, max_words: int, min_count: int, shards: i
     share = -(-min_count // shards)
     # a shard is every so many parts of the input, so that a task counts for one shard only
     counts = texts.mapInPandas(run, "phrase long, n int").withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(shards)))
-    return counts.groupBy("phrase", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= share).select("phrase").distinct()
+    # a task's phrases are already counted; shuffling them as they are spares it another count
+    return counts.repartition("phrase").groupBy("phrase", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= share).select("phrase").distinct()
 
 
 def bitmap(phrases: DataFrame) -> np.ndarray:
@@ -123,7 +124,7 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def frequent_phrases(texts: DataFrame, max_words: int, min_count: int, shards: int = 4) -> DataFrame:
+def frequent_phrases(texts: DataFrame, max_words: int, min_count: int, shards: int = 3) -> DataFrame:
     """``lang, phrase, words, n`` of all runs of up to ``max_words`` words with ``min_count`` occurrences.
 
     One more row per language has the number of its words, and no phrase.
