@@ -188,12 +188,13 @@ def similar_pairs(pairs: DataFrame, sketch: DataFrame, documents: DataFrame, siz
         100 * shared >= percent * (F.size("t_a") + F.size("tokens") - shared)).select("a", "b")
 
 
-def differences(index: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def differences(crowded: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, leader, n, n_leader, own, missing``: documents near the leader of a crowded token, and what sets them apart.
 
-    ``own`` are the tokens that only the document has, ``missing`` those that only the leader has.
+    ``crowded`` has ``doc_id`` and the ``first`` document of each of its crowded tokens.  ``own`` are
+    the tokens that only the document has, ``missing`` those that only the leader has.
     """
-    led = stored(index.where((F.col("k") > CROWDED) & F.col("rare").isNotNull() & F.col("first.a").isNotNull()).groupBy("doc_id").agg(
+    led = stored(crowded.groupBy("doc_id").agg(
         F.min("first").alias("first")).select("doc_id", F.col("first.a").alias("leader")).where("doc_id <> leader"), "led-documents")
     ends = stored(led.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct(), "wanted-documents")
     sets = stored(shingles(join_narrow(documents, ends, "doc_id", "left_semi"), size), "candidate-sets")
@@ -244,10 +245,12 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
         F.posexplode("prefix").alias("place", "token"))
     shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min(F.when(
         F.col("rare").isNotNull(), F.struct("rare", F.col("doc_id").alias("a")))).alias("first")).where("k > 1"), "shared-tokens")
-    index = stored(join_narrow(places, shared, "token"), "token-index")
+    index = stored(join_narrow(places, shared.select("token"), "token", "left_semi"), "token-index")
+    crowded = stored(shared.where((F.col("k") > CROWDED) & F.col("first").isNotNull()).select("token", "first"), "crowded-tokens")
     alike = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    apart_from_leader = differences(index, known, size, percent)
+    apart_from_leader = differences(
+        join_narrow(index.where("rare IS NOT NULL").select("token", "doc_id"), crowded, "token"), known, size, percent)
     star = apart_from_leader.where(may_reach(F.size("own") + F.size("missing"), F.col("n") + F.col("n_leader"), percent)).select(
         F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     groups = stored(apart_from_leader.select("doc_id", "leader"), "groups")
