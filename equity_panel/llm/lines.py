@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from equity_panel.llm.common import stored
 
 
-#: A page with less than this share of its characters in lines of its own is a copy of a repeated text.
+#: A page with less than this share of its characters in lines of its own may be a copy of a repeated text.
 OWN_SHARE = 0.2
+#: Repeated lines belong to a menu where more than this share of their pages add a line of their own.
+MENU_SHARE = 0.5
 #: Words at either end of a line by which it is recognised after an edit.
 END_WORDS = 4
 
@@ -59,14 +61,27 @@ def frequent_keys(pages: DataFrame, max_share: float, min_pages: int) -> DataFra
     )
 
 
+def different_texts(pages: DataFrame, *by: str) -> DataFrame:
+    """The number of different texts for each ``by``: ``texts``, copies of a text counted once.
+
+    ``pages`` has ``own``, the longest line that is a page's own, and ``like``, the
+    longest repeated line of a page that hardly has others.  Copies of a text
+    rarely have a line of their own; pages under one menu nearly all do.
+    """
+    menu = F.col("like").isNull() | (F.col("changed") > MENU_SHARE)
+    return pages.groupBy(*by, "like").agg(
+        F.count_distinct("own").alias("different"), F.avg(F.col("own").isNotNull().cast("int")).alias("changed")
+    ).groupBy(*by).agg(F.sum(F.when(menu, F.col("different")).otherwise(1)).alias("texts"))
+
+
 def boilerplate_lines(pages: DataFrame, site: str, max_share: float, min_pages: int) -> DataFrame:
     """The line hashes over ``max_share`` of each site's pages and of its different texts: ``site, keys``.
 
-    A text is recognised by its longest line that isn't frequent on the site.  A
-    page with hardly any such line is a copy, maybe an edited one, of a text that
-    is frequent as a whole; it is recognised by its longest frequent line, which
-    few edits change.  An edited line still begins or ends like the frequent one.
-    A line in fewer than ``min_pages`` texts is never boilerplate.
+    A text is recognised by its longest line that isn't frequent on the site.  An
+    edited line still begins or ends like the frequent one and isn't the page's
+    own.  Pages of little but frequent lines are told apart by
+    ``different_texts``.  A line in fewer than ``min_pages`` texts is never
+    boilerplate.
     """
     pages = pages.select(F.col(site).alias("site"), line_keys(F.col("text")).alias("lines"))
     frequent = stored(frequent_keys(pages, max_share, min_pages), "frequent-lines").withColumnRenamed("site", "_site")
@@ -81,15 +96,15 @@ def boilerplate_lines(pages: DataFrame, site: str, max_share: float, min_pages:
     own = F.filter("lines", lambda x: x["known"].isNull())
     repeated = F.transform(F.filter("lines", lambda x: x["known"].isNotNull()), lambda x: F.struct(x["n"], x["known"]))
     texts = pages.join(frequent, F.col("site").eqNullSafe(F.col("_site"))).select(
-        "site", F.transform("lines", known).alias("lines")).select("site", F.when(
-            characters(own) < OWN_SHARE * characters(F.col("lines")), F.array_max(repeated)["known"]
-        ).otherwise(F.array_max(own)["key"]).alias("of"), F.array_distinct(F.transform(
-            F.filter("lines", lambda x: x["known"] == x["key"]), lambda x: x["key"])).alias("keys"))
-    totals = texts.groupBy(F.col("site").alias("_site")).agg(F.count_distinct("of").alias("_texts"))
+        "site", F.transform("lines", known).alias("lines")).select(
+        "site", F.when(characters(own) < OWN_SHARE * characters(F.col("lines")), F.array_max(repeated)["known"]).alias("like"),
+        F.array_max(own)["key"].alias("own"),
+        F.array_distinct(F.transform(F.filter("lines", lambda x: x["known"] == x["key"]), lambda x: x["key"])).alias("keys"))
+    totals = different_texts(texts, "site").select(F.col("site").alias("_site"), F.col("texts").alias("_texts"))
     return (
-        texts.select("site", "of", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count_distinct("of").alias("_count"))
-        .where(F.col("_count") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("_site")))
-        .where(F.col("_count") > max_share * F.col("_texts"))
+        different_texts(texts.select("site", "like", "own", F.explode("keys").alias("key")), "site", "key")
+        .where(F.col("texts") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("_site")))
+        .where(F.col("texts") > max_share * F.col("_texts"))
         .groupBy("site").agg(F.collect_list("key").alias("keys"))
     )
 

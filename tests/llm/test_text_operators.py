@@ -88,6 +88,18 @@ def test_copies_of_an_article_keep_its_lines(spark):
     assert found == dict(enumerate(pages))
 
 
+@pytest.mark.parametrize("own_words", [3, 15, 60])
+def test_menus_go_from_pages_with_little_else(spark, own_words):
+    rng = random.Random(8)
+    menu = [words(rng, 12) for _ in range(10)]
+    own = [words(rng, own_words, 10**6) for _ in range(200)]
+    article = "\n".join(words(rng, 30) for _ in range(5))  # copied to many pages under the same menu
+    own += [article] * 60
+    rows = [(i, "\n".join([*menu[:5], t, *menu[5:]]), "en", "a", "x", "y") for i, t in enumerate(own)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(enumerate(own))
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_groups_of_similar_documents(documents, nothing, texts, size, percent):
     sets = []
