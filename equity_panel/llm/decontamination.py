@@ -3,7 +3,8 @@
 An item may differ from a passage by a budget of ``e`` edits.  Cut into ``e + 1``
 pieces, at least one piece must then occur in the passage unchanged.  All
 pieces are searched in one pass over a document; around each hit, Myers'
-bit-parallel algorithm finds the least edit distance of the whole item.
+bit-parallel algorithm finds the least edit distance of the whole item.  Short
+items have no budget: they must occur as they are, between word borders.
 """
 
 from __future__ import annotations
@@ -55,12 +56,17 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether ``at`` lies within a word.  Chinese and Japanese, written without spaces, have a border at every character."""
+    return 0 < at < len(text) and all(c != " " and not "\u2e80" <= c < "\ua000" for c in text[at - 1:at + 1])
+
+
 class ItemSearch:
     """Finds a fixed set of items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int):
-        self.items = [(k, t, int(len(t) * error_rate)) for k, x in items
-                      if (t := normalized(x)).count(" ") + 1 >= min_words]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, exact_chars: int):
+        self.items = [(k, t, int(len(t) * error_rate) if len(t) >= exact_chars else 0) for k, x in items if (t := normalized(x))]
+        self.exact_chars = exact_chars
         where: dict[str, list[tuple[int, int]]] = {}
         for i, (_, item, budget) in enumerate(self.items):
             for start, piece in pieces(item, budget):
@@ -80,6 +86,10 @@ class ItemSearch:
                 starts.setdefault(i, set()).add(end + 1 - length - start)
         for i, found in starts.items():
             key, item, budget = self.items[i]
+            if len(item) < self.exact_chars:
+                if any(not splits_word(text, start) and not splits_word(text, start + len(item)) for start in found):
+                    yield key, 0, len(item), item
+                continue
             best, last = (budget + 1, 0), None
             for start in sorted(found):
                 if last is not None and start - last <= budget:
@@ -92,15 +102,15 @@ class ItemSearch:
                 yield key, best[0], len(item), text[max(0, best[1] - len(item)):best[1]]
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_words: int = 8,
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, exact_chars: int = 40,
                          block_items: int = 20_000) -> DataFrame:
     """Items of ``benchmark`` (``item_id, text``) in ``documents`` (``doc_id, text``), with at most
     ``error_rate`` edits per character of the item.
 
     Case, punctuation and white space don't count.  Returns ``doc_id, item_id,
     distance, item_chars, passage``: a row per document and item, with the
-    closest passage.  Null and empty texts match nothing, and items with fewer
-    than ``min_words`` words are left out, since they occur anywhere.  Repeated
+    closest passage.  Items of fewer than ``exact_chars`` characters are found only
+    as they are, as whole words.  Null and empty texts match nothing.  Repeated
     rows are reported as often as they occur.
 
     The benchmark is the query set: it is read in blocks of ``block_items``
@@ -113,7 +123,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, error_rate:
         block = items[first:first + block_items]
 
         def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
-            finder = ItemSearch(block, error_rate, min_words)
+            finder = ItemSearch(block, error_rate, exact_chars)
             for batch in batches:
                 yield pd.DataFrame([(d, *hit) for d, t in zip(batch["doc_id"], batch["text"]) for hit in finder.find(t)],
                                    columns=["doc_id", "item_id", "distance", "item_chars", "passage"])
@@ -123,10 +133,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, error_rate:
     return result.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
-def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
+def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_chars: int = 25, **limits) -> DataFrame:
     """``documents`` without those in which an item was found; ``limits`` as in :func:`find_benchmark_items`.
 
+    Items of fewer than ``least_chars`` characters, such as one-word answers, occur
+    anywhere and don't remove a document; ideographs count threefold.
     Documents without an id stay, unless nothing else tells them apart from a match.
     """
-    found = find_benchmark_items(documents, benchmark, **limits).select("doc_id").distinct()
+    hits = find_benchmark_items(documents, benchmark, **limits)
+    telling = F.col("item_chars") + 2 * F.length(F.regexp_replace("passage", r"[^\u2e80-\u9fff]", "")) >= least_chars
+    found = hits.where(telling).select("doc_id").distinct()
     return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
