@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -183,8 +184,20 @@ def test_edit_distance_and_leaks(spark, documents, texts):
         item, text = ("".join(rng.choices("ab ", k=rng.randint(1, n))) for n in (12, 30))
         assert decontamination.best_match(item, text)[0] == least(item, text)
     item = " ".join(tokens(texts[11])[45:75]).upper().replace("W1", "W2", 1)
-    bench = spark.createDataFrame([(1, item), (2, None), (3, "one two")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(documents, bench).collect()} == {(11, 1), (12, 1)}
+    bench = spark.createDataFrame([(1, item), (2, None), (3, "One, two!"), (4, ""), (5, "ne two")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(documents, bench).collect()} == {(11, 1), (12, 1), (4, 3)}
+
+
+def test_short_and_unspaced_items(spark, nothing):
+    asked = "水の沸点は摂氏何度ですか"  # a made-up question
+    rows = [(1, "Who wrote the old song?"), (2, "he who wrote the old songs"), (3, f"次の問い{asked}答え"), (4, "who"), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "who wrote the old song"), (2, asked), (3, "Who?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontamination.find_benchmark_items(documents, bench).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (1, 3, 0), (2, 3, 0), (4, 3, 0)}
+    assert {r.doc_id for r in decontamination.without_benchmark_items(documents, bench, least_chars=20).collect()} == {2, 4, 5}
+    assert decontamination.find_benchmark_items(nothing, bench).count() == 0
+    assert decontamination.find_benchmark_items(documents, bench.limit(0)).count() == 0
 
 
 def test_preference_pairs_render_both_conversations(spark):
@@ -215,6 +228,46 @@ def test_names_never_remove_the_article(wrapper, article):
     assert site_trees.main_text(page, set()) == "Title\n\na text of some length"
 
 
+@pytest.mark.parametrize("part, kept", [
+    ("<div class='cookie recipe'>x</div>", True), ("<section id='related-work'>x</section>", True),
+    ("<table class='search-results'><tr><td>x</table>", True), ("<div class='menu'>x</div>", True), ("<div class='ad'>x</div>", False),
+    ("<div class='comment-list'>x</div>", False), ("<ul class='related-posts'><li>x</ul>", False), ("<aside>x</aside>", False)])
+def test_names_within_an_article(part, kept):
+    page = f"<body><nav>menu</nav><article><h1>Title</h1><p>some text</p>{part}<p>more text</p></article>"
+    assert site_trees.main_text(page, set()) == "\n\n".join(["Title", "some text", *["x"] * kept, "more text"])
+
+
+def test_headline_before_the_article():
+    assert site_trees.main_text("<div><h1>Title</h1><p>by</p></div><main><p>text</p></main>", set()) == "Title\n\ntext"
+    assert site_trees.main_text("<div><h1>Site</h1></div><main><h1>Title</h1><p>text</p></main>", set()) == "Title\n\ntext"
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b class=ad>", "<section><p>", "<h1><h2>"])
+def test_reading_takes_time_by_length_not_depth(tag):
+    def seconds(n):
+        begun = time.process_time()
+        site_trees.style_nodes(tag * n + "text")
+        site_trees.main_text(tag * n + "text", set())
+        return time.process_time() - begun
+
+    seconds(500)
+    assert seconds(20_000) < 40 * max(0.05, seconds(2_000))
+
+
+def test_style_tree_finds_unnamed_menus(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 30) for _ in range(8)]
+    page = lambda t: f"<body><div class=k1><p>Home</p><p>About us</p></div><div class=k2><p>{t}</p></div><div class=k3>All rights</div>"
+    rows = [(i, f"https://a.example/{i}", page(t)) for i, t in enumerate(texts)]
+    rows += [(100 + i, f"https://b.example/{i}", page(texts[0])) for i in range(9)]  # copies of one page tell nothing
+    rows += [(None, None, None), (200, "https://a.example/x", ""), (201, None, "<p>a</p>"), (201, None, "<p>a</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((-1 if r.page_id is None else r.page_id, r.text) for r in site_trees.extract_main_text(pages).collect())
+    whole = f"Home\n\nAbout us\n\n{texts[0]}\n\nAll rights"
+    assert found == [(-1, ""), *enumerate(texts), *[(100 + i, whole) for i in range(9)], (200, ""), (201, "a"), (201, "a")]
+    assert site_trees.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_ranking_tells_noise_from_text(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, 80) if i % 2 else " ".join(f"w{rng.randrange(99)}###" for _ in range(80))) for i in range(80)] + [(None, None)]
