@@ -243,10 +243,11 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     places = join_narrow(single, repeated, "doc_id", "left").select(
         "doc_id", "n", F.when(F.col("repeated").isNull(), F.col("rare")).alias("rare"), F.hash("same").alias("mark"),
         F.posexplode("prefix").alias("place", "token"))
-    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min(F.when(
-        F.col("rare").isNotNull(), F.struct("rare", F.col("doc_id").alias("a")))).alias("first")).where("k > 1"), "shared-tokens")
+    # only counts of all tokens are shuffled; the leaders of crowded ones come from the much shorter index
+    shared = stored(places.groupBy("token").agg(F.count(F.lit(1)).alias("k")).where("k > 1"), "shared-tokens")
     index = stored(join_narrow(places, shared.select("token"), "token", "left_semi"), "token-index")
-    crowded = stored(shared.where((F.col("k") > CROWDED) & F.col("first").isNotNull()).select("token", "first"), "crowded-tokens")
+    crowded = stored(join_narrow(index.where("rare IS NOT NULL"), shared.where(F.col("k") > CROWDED).select("token"), "token", "left_semi").groupBy(
+        "token").agg(F.min(F.struct("rare", F.col("doc_id").alias("a"))).alias("first")), "crowded-tokens")
     alike = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
     apart_from_leader = differences(
