@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_panel.llm import decontamination, lines, mixing, quality, similar_sets
-from equity_panel.llm.common import stored
+from equity_panel.llm.common import join_narrow, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Texts are compared by 5-word shingles at a Jaccard similarity of 0.8.
     """
     groups = similar_sets.similar_documents(docs, size=5, percent=80)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(groups.where("component_id < doc_id").select("doc_id"), "near-copies")
+    return join_narrow(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

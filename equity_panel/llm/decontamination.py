@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equity_panel.llm.common import join_narrow, stored
 from equity_panel.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -142,5 +143,5 @@ def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_ch
     """
     hits = find_benchmark_items(documents, benchmark, **limits)
     telling = F.col("item_chars") + 2 * F.length(F.regexp_replace("passage", r"[^\u2e80-\u9fff]", "")) >= least_chars
-    found = hits.where(telling).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    found = stored(hits.where(telling).select("doc_id").distinct(), "leaked-documents")
+    return join_narrow(documents, found, "doc_id", "left_anti").select(*documents.columns)
