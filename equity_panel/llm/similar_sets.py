@@ -40,12 +40,14 @@ SAMPLED, FREQUENT, MAX_FREQUENT = 16, 4, 500_000
 #: Documents with one prefix token from which on they are first compared with a single one of them,
 #: and how many times as far apart as similar ones a document and its leader may be.
 CROWDED, NEAR = 50, 4
+#: Texts whose n-grams a task holds at once.
+SLICE = 500
 
 
 class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
-    limit = 500_000
+    limit = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > self.limit:
@@ -54,6 +56,13 @@ class WordHashes(dict):
         return value
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at most ``SLICE``: n-grams take several times as much memory as their texts."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.iloc[start:start + SLICE]
+
+
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """The sorted hashes of a text's distinct runs of ``size`` words (A-Z in lower case).
 
@@ -99,7 +108,7 @@ def shingles(documents: DataFrame, size: int) -> DataFrame:
     """``doc_id, tokens`` of every row of ``documents`` (``doc_id, text``)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
                 shingle_set(t, size, hashes).view("int64") for t in batch["text"]]})
 
@@ -123,7 +132,7 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch["text"]:
                 tokens = shingle_set(text, size, hashes)
