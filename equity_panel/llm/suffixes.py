@@ -19,13 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equity_panel.llm.common import stored
+from equity_panel.llm.common import join_narrow, stored
 from equity_panel.llm.similar_sets import WordHashes
 from equity_panel.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 SEED, WINDOW = 26, 25
+#: Words of the shortest passage that is sure to be found.
+LEAST = SEED + WINDOW - 1
 #: Words beside a seed that are compared; the next kept place is no farther away.
 REACH = WINDOW
 BASE = 0x9E3779B97F4A7C15
@@ -129,7 +131,7 @@ def compare_runs(rows: pd.DataFrame, first: bool, last: bool) -> tuple[list[pd.D
         i = i[seed[i] == seed[beside[i]]]
         j = beside[i]
         found.append(pd.DataFrame({"doc_id": doc[i], "other": doc[j], "begin": place[i] - equal_words(before[i], before[j]),
-                                   "end": place[i] + SEED + equal_words(after[i], after[j])}).assign(place=None, seed=None, before=None, after=None))
+                                   "end": place[i] + SEED + equal_words(after[i], after[j])}).assign(place=place[i], seed=seed[i], before=None, after=None))
     ends = np.zeros(len(doc), dtype=bool)
     if first:
         ends[:bounds[1] + 1] = True
@@ -163,13 +165,39 @@ def compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from compare_runs(pd.concat(held, ignore_index=True), first, True)[0]
 
 
-def shared_passages(documents: DataFrame, min_words: int = SEED + WINDOW - 1) -> DataFrame:
+def joint_passages(kept: DataFrame, matches: DataFrame) -> DataFrame:
+    """``doc_id, other, begin, end``: shared passages of ``LEAST`` words around suffixes with a shorter match.
+
+    The neighbour that shares most words after a seed and the one that shares most before it may be
+    two documents with less than ``LEAST`` words each.  Whether one document shares as much is
+    then looked up for every passage that the two matches reach together.
+    """
+    places = stored(matches.groupBy("doc_id", "place", "seed").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.min(F.col("end") - F.col("begin")).alias("least"))
+        .where(F.col("end") - F.col("begin") >= LEAST), "reached-places")
+    unsure = stored(places.where(F.col("least") < LEAST).select("seed").distinct(), "unsure-seeds")
+    passages = (
+        join_narrow(kept, unsure, "seed", "left_semi")
+        .join(join_narrow(places, unsure, "seed", "left_semi").drop("seed", "least"), ["doc_id", "place"])
+        .withColumn("back", F.explode(F.sequence(F.greatest(F.lit(0).cast("long"), F.col("place") + LEAST - F.col("end")),
+                                                 F.least(F.lit(LEAST - SEED).cast("long"), F.col("place") - F.col("begin")))))
+        .select("doc_id", (F.col("place") - F.col("back")).alias("begin"), F.xxhash64(
+            "seed", "back", F.expr("substring(before, 1, int(2 * back))"), F.expr(f"substring(after, 1, int(2 * ({LEAST - SEED} - back)))")).alias("passage"))
+    )
+    shared = stored(passages.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"), "joint-passages")
+    return join_narrow(passages, shared, "passage").select(
+        "doc_id", F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"),
+        "begin", (F.col("begin") + LEAST).alias("end"))
+
+
+def shared_passages(documents: DataFrame, min_words: int = LEAST) -> DataFrame:
     """Stretches of at least ``min_words`` words of each document that other documents have as well.
 
     ``documents`` has ``doc_id`` and ``text``.  Returns ``doc_id, first_word,
     n_words, others``: words are counted from 0 and compared with A-Z in lower
     case; ``others`` has ids of documents that share a part of the stretch, those
-    next to it in the suffix array.  Whole copies are one stretch from end to end.
+    next to it in the suffix array.  Every part of a stretch belongs to ``LEAST`` words or more that
+    one other document has too; shorter matches that adjoin don't add up.  Whole copies are one stretch from end to end.
     Null and short texts, and rows without an id, share nothing.  Rows that repeat
     an id count as one document.
     """
@@ -182,8 +210,9 @@ def shared_passages(documents: DataFrame, min_words: int = SEED + WINDOW - 1) ->
         matches = stored(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare_sorted, schema), "matches")
         ends = matches.where("other IS NULL").select(*kept.columns)
         across = ends.repartition("seed").sortWithinPartitions(*order).mapInPandas(compare_sorted, schema)
-        found += [x.where("other IS NOT NULL").select("doc_id", "other", "begin", "end") for x in (matches, across)]
+        found += [x.where("other IS NOT NULL").select("doc_id", "other", "begin", "end", "place", "seed") for x in (matches, across)]
     matches = reduce(DataFrame.union, found)
+    matches = matches.where(F.col("end") - F.col("begin") >= LEAST).drop("place", "seed").unionByName(joint_passages(kept, matches))
     order = Window.partitionBy("doc_id").orderBy("begin", "end", "other")
     return (
         matches.withColumn("reached", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -146,6 +146,23 @@ def test_passages_repeated_within_a_document(spark):
     assert sorted((r.first_word, r.n_words) for r in found) == [(40, 60), (140, 60)]
 
 
+def test_passages_equal_an_exhaustive_search(spark):
+    rng = random.Random(3)
+    quotes = [words(rng, n).split() for n in (30, 45, 45, 49, 50, 52, 60, 70, 130)]
+    texts = [quotes[1] + quotes[2], words(rng, 9).split() + quotes[1], quotes[2] + words(rng, 9).split()]
+    for _ in range(60):  # parts of quotes side by side, so that short matches adjoin
+        parts = [q[rng.randrange(12):len(q) - rng.randrange(12)] for q in rng.choices(quotes, k=4)]
+        texts.append([w for q in parts for w in q + words(rng, rng.choice([0, 0, 5])).split()])
+    holders = {}
+    for i, t in enumerate(texts):
+        for j in range(len(t) - 49):
+            holders.setdefault(tuple(t[j:j + 50]), set()).add(i)
+    expected = {(i, j + k) for i, t in enumerate(texts) for j in range(len(t) - 49) if len(holders[tuple(t[j:j + 50])]) > 1 for k in range(50)}
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = suffixes.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word + k) for r in found for k in range(r.n_words)} == expected
+
+
 def test_suffixes_are_compared_across_the_parts_of_their_order():
     rng = np.random.default_rng(4)
     order = ["seed", "after", "before", "doc_id", "place"]
