@@ -17,7 +17,7 @@ from equity_panel.jobs import common
 from equity_panel.operators.joins import asof_join, join_factors, year_month_grid
 from equity_panel.operators.landing import land_bars as land
 from equity_panel.operators.landing import delivery_versions, quarantine, rule_counts
-from equity_panel.operators.reshape import drop_empty_rows, filter_date_range, pivot_to_wide, wide_cells, wide_shape
+from equity_panel.operators.reshape import drop_empty_rows, filter_date_range, wide_cells, wide_shape
 from equity_panel.operators.reshape import transform_prices as stack_prices
 from equity_panel.operators.returns import daily_returns as add_returns
 from equity_panel.operators.universe import current_universe
@@ -33,7 +33,7 @@ from equity_panel.schemas import (
 )
 from equity_panel.session import run_folder
 from equity_panel.sources import factors as factor_files
-from equity_panel.sources.panels import stack_panels, wide_panels
+from equity_panel.sources.panels import panel_cells, read_panels, stack_panels, wide_panels, write_panels
 from equity_panel.sources.readers import read_dataset, table_path, union_frames
 from equity_panel.sources.writers import write_monthly, write_table, write_yearly
 
@@ -158,8 +158,8 @@ def extract_prices_wide(spark: SparkSession, root: str) -> DataFrame:
     """Clean prices of all tickers in the wide layout, written by month; returned as cell names and values per date."""
     out = run_folder(spark, "extract_prices_wide")
     prices = materialised(common.landed(spark, root).select(*LONG_PRICE_COLUMNS))
-    write_monthly(pivot_to_wide(prices), f"{out}/prices_wide", cluster_by=("date",))
-    return wide_cells(spark.read.parquet(f"{out}/prices_wide"))
+    write_panels(prices, f"{out}/prices_wide")
+    return panel_cells(spark, read_panels(spark, f"{out}/prices_wide"))
 
 
 def extract_index_prices(spark: SparkSession, root: str, start: dt.date | None = dt.date(2010, 1, 1),
