@@ -294,6 +294,20 @@ def test_ranking_tells_noise_from_text(spark):
     assert len(scores) == 81 and all(r.predicted == r.doc_id % 2 for r in scores if r.doc_id is not None)
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    """Made-up documents in more slices than one; the cut leaves as many below it as are bad."""
+    rng = random.Random(3)
+    rows = [(i, words(rng, 20 + i % 50) + ("" if i % 4 else " ###" * (i % 7))) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(120)], "doc_id long, quality int")
+    model = ranking.fit_strengths(documents, labels, rows_at_once=10)
+    features = np.array([ranking.text_features(t) for _, t in rows])
+    assert np.allclose(model.mean, features.mean(axis=0)) and (model.strengths(features) < 0).sum() == 30
+    values = [5.0, 1.0, 1.0, 1.0, 2.0, 1e9]
+    found = [ranking.after_rank(spark.createDataFrame([(v,) for v in values], "value double"), k) for k in range(1, 6)]
+    assert found == [1.0, 1.0, 1.5, 3.5, (5.0 + 1e9) / 2]
+
+
 def test_lattice_sums_over_all_segmentations():
     weights = {"▁a": 2.0, "▁ab": 1.0, "▁": 1.0, "a": 1.0, "b": 2.0, "ba": 1.0, "": 1.0, **{f"\0{i:02x}": 0.1 for i in range(256)}}
     model = lattice.Lattice(weights)
