@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from equity_panel.jobs import common, reports, research
-from equity_panel.operators import allocation, forecasts, regimes
+from equity_panel.operators import allocation, forecasts, performance, regimes
 from equity_panel.schemas import FACTORS, RETURN_COLUMNS
 
 from conftest import data_dir
@@ -155,3 +155,12 @@ def test_every_return_is_in_one_regime(spark, returns):
         for r in g.itertuples():
             part = own[(own["date"] >= r.start_date) & (own["date"] <= r.end_date)]["return_1"]
             assert len(part) == r.n_returns and r.volatility == pytest.approx(np.sqrt(252 * (part ** 2).mean()))
+
+
+def test_missing_days_lie_between_a_ticker_s_rows(spark):
+    """Made-up prices; only missing days become rows, so nothing expands whole histories."""
+    days = [dt.date(2020, 12, 28) + dt.timedelta(days=i) for i in range(9)]
+    rows = [("A", d, 1.0) for d in days] + [("B", days[i], None) for i in (1, 2, 5, 5, 8)] + [("C", days[3], 1.0)]
+    missing = performance.missing_trading_days(spark.createDataFrame(rows, "ticker string, date date, close double"))
+    assert sorted(map(tuple, missing.collect())) == [("B", days[i]) for i in (3, 4, 6, 7)]
+    assert "LeftAnti" not in missing._jdf.queryExecution().toString()
