@@ -164,3 +164,8 @@ def test_missing_days_lie_between_a_ticker_s_rows(spark):
     missing = performance.missing_trading_days(spark.createDataFrame(rows, "ticker string, date date, close double"))
     assert sorted(map(tuple, missing.collect())) == [("B", days[i]) for i in (3, 4, 6, 7)]
     assert "LeftAnti" not in missing._jdf.queryExecution().toString()
+
+
+def test_clusters_are_made_from_stored_features(spark):
+    plan = reports.return_clusters(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan and "loaded_at" not in plan
