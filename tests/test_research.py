@@ -144,6 +144,17 @@ def test_regimes_are_the_cheapest_of_all_divisions(seed):
         assert cost_of(returns, starts, penalty) == pytest.approx(exhaustive(returns, 7, penalty), abs=1e-6)
 
 
+@pytest.mark.parametrize("scales", [[0.02], [0.02, 0.002, 0.03]])
+def test_few_places_are_compared_in_a_long_history(scales, monkeypatch):
+    """Made-up returns of 21 years; a steady history must not compare every place with all before it."""
+    rng, kept, still_needed = np.random.default_rng(3), [], regimes.still_needed
+    monkeypatch.setattr(regimes, "still_needed", lambda *a: kept.append(still_needed(*a)) or kept[-1])
+    returns = np.concatenate([rng.normal(scale=s, size=5400 // len(scales)) for s in scales])
+    starts = regimes.best_division(returns, 21, 3 * np.log(len(returns)))
+    assert len(starts) == len(scales) and np.allclose(starts, np.arange(len(scales)) * 5400 // len(scales), atol=40)
+    assert max(map(len, kept)) < 1000 and np.mean([k.sum() for k in kept]) < 100
+
+
 def test_every_return_is_in_one_regime(spark, returns):
     rows = research.volatility_regimes(spark, data_dir("sf0.001")).toPandas()
     known = returns.dropna(subset=["return_1"])
