@@ -1,84 +1,139 @@
 """Tickers that carry on another one under a new symbol.
 
 A successor starts within days of its predecessor's last price, on the same venue and at
-nearly the same price.  Pairs are found by equality of venue, day and price range.  Where
-several tickers compete, those that share candidates are settled together.
+nearly the same price.  Where several tickers compete, all that could are settled
+together.  To find them, tickers are put into cells of one venue, day and price range, and
+only cells are compared: there are never more of them than tickers, and not many more on
+a day on which thousands of tickers change.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equity_panel.operators.correlation import connected_components
 from equity_panel.plans.incremental import materialised
 from equity_panel.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 
-def candidate_pairs(prices: DataFrame, max_days: int, max_distance: float) -> DataFrame:
-    """``predecessor, successor, last_date, first_date, distance`` of all pairs that may be the same stock."""
+def history_ends(prices: DataFrame, width: float) -> DataFrame:
+    """``ticker, starts, day, venue, price, band``: a row for the last day of each ticker, and one that ``starts`` for its first.
+
+    ``price`` is the logarithm of the known price nearest to that end, and ``band`` its
+    place among ranges of ``width``.  Ends without a venue or a price are left out.
+    """
     known = lambda c: F.when(c, F.col("date"))
-    ends = prices.groupBy("ticker").agg(
+    ends = materialised(prices.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         *[f(c, known(c_known)).alias(f"{name}_{c}") for name, f in (("first", F.min_by), ("last", F.max_by))
-          for c, c_known in (("exchange", F.col("exchange").isNotNull()), ("close", F.col("close") > 0))])
-    ends = materialised(ends.withColumns({f"{end}_log": F.ln(f"{end}_close") for end in ("first", "last")}))
-    band = lambda c: F.floor(F.col(c) / max_distance).cast("long")
-    before = ends.select(F.col("ticker").alias("predecessor"), "last_date", F.col("last_exchange").alias("venue"), "last_log", band("last_log").alias("band"))
-    after = ends.select(F.col("ticker").alias("successor"), "first_date", F.col("first_exchange").alias("venue"), "first_log",
-                        F.explode(F.sequence(band("first_log") - 1, band("first_log") + 1)).alias("band"))
-    after = after.withColumn("last_date", F.explode(F.sequence(F.date_sub("first_date", max_days), F.date_sub("first_date", 1))))
-    distance = F.abs(F.col("first_log") - F.col("last_log"))
-    return before.join(after, ["venue", "band", "last_date"]).where(distance <= max_distance).select(
-        "predecessor", "successor", "last_date", "first_date", distance.alias("distance"))
-
-
-def best_matching(pairs: list[tuple[str, str, float]]) -> dict[str, str]:
-    """The predecessor of each matched successor: as many pairs as possible, at the least sum of distances.
-
-    Every round adds a pair by the shortest path from a free predecessor to a free
-    successor, on which earlier pairs may be swapped.  Potentials keep all steps at or
-    above zero.
+          for c, c_known in (("exchange", F.col("exchange").isNotNull()), ("close", F.col("close") > 0))]))
+    side = lambda end: ends.select("ticker", F.lit(end == "first").alias("starts"), F.unix_date(f"{end}_date").alias("day"),
+                                   F.col(f"{end}_exchange").alias("venue"), F.ln(f"{end}_close").alias("price"))
+    rows = side("last").unionByName(side("first")).where(F.col("venue").isNotNull() & (F.abs("price") < float("inf")))
+    return rows.withColumn("band", F.floor(F.col("price") / width).cast("long"))
+
+
+def joined_cells(cells: pd.DataFrame, max_days: int) -> np.ndarray:
+    """A number for each cell (``starts, day, band``) of a venue, the same for all that pairs of tickers may link; -1 without any."""
+    place = {cell: i for i, cell in enumerate(zip(cells["starts"], cells["day"], cells["band"]))}
+    above, linked = list(range(len(cells))), np.zeros(len(cells), dtype=bool)
+
+    def top(i):
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    for (starts, day, band), i in place.items():
+        for other in [(False, day - d, band + b) for d in range(1, max_days + 1) for b in (-1, 0, 1)] if starts else ():
+            if other in place:
+                above[top(place[other])] = top(i)
+                linked[[i, place[other]]] = True
+    return np.where(linked, [top(i) for i in range(len(cells))], -1)
+
+
+def cheapest_links(n: int, m: int, candidates: Callable[[int], tuple[np.ndarray, np.ndarray]], dearest: float) -> np.ndarray:
+    """For each of ``n`` predecessors its successor among ``m``, or -1: as many links as possible, at the least sum of costs.
+
+    ``candidates(i)`` gives the possible successors of ``i`` and their costs, at most
+    ``dearest``.  Predecessors are added one by one.  Each takes the shortest path to a free
+    successor, on which earlier links may be swapped; if there is none, the one whose loss
+    saves most stays without.  Potentials keep all steps at or above zero, so that a
+    search ends near where it began.
     """
-    costs: dict[str, dict[str, float]] = {}
+    alone = 1 + (min(n, m) + 1) * dearest  # more than any swaps can save
+    successor, predecessor = np.full(n, -1), np.full(m, -1)
+    paid, potential = np.zeros(n), np.zeros(m)
+    for new in range(n):
+        far, ahead = np.full(m, np.inf), np.full(m, np.inf)
+        came_from, step_cost = np.full(m, -1), np.zeros(m)
+        done, at, so_far, level = [], new, 0.0, 0.0
+        least, last = np.inf, -1
+        while True:
+            if so_far + alone - level < least:
+                least, last = so_far + alone - level, at
+            others, costs = candidates(at)
+            total = np.maximum(so_far, so_far + costs - potential[others] - level)
+            closer = total < far[others]
+            others, total = others[closer], total[closer]
+            far[others] = ahead[others] = total
+            came_from[others], step_cost[others] = at, costs[closer]
+            nearest = int(ahead.argmin()) if m else -1
+            if not m or ahead[nearest] >= least:
+                end, nearest = least, successor[last]
+                successor[last] = -1
+                break
+            if predecessor[nearest] < 0:
+                end = far[nearest]
+                break
+            done.append(nearest)
+            ahead[nearest], so_far, at = np.inf, far[nearest], predecessor[nearest]
+            level = paid[at] - potential[nearest]
+        potential[done] += far[done] - end
+        while nearest >= 0:  # back to the new one, each takes the successor it was reached by
+            at = came_from[nearest]
+            predecessor[nearest], paid[at] = at, step_cost[nearest]
+            successor[at], nearest = nearest, successor[at]
+    return successor
+
+
+def best_matching(pairs: Iterable[tuple[str, str, float]]) -> dict[str, str]:
+    """The predecessor of each matched successor: as many pairs as possible, at the least sum of distances."""
+    costs: dict[str, dict[int, float]] = {}
+    places: dict[str, int] = {}
     for a, b, cost in pairs:
-        costs.setdefault(a, {})[b] = cost
-    before: dict[str, str] = {}
-    end = "end", ""
-    potential = {("a", a): 0.0 for a in costs} | {("b", b): 0.0 for _, b, _ in pairs} | {end: 0.0}
-
-    def steps(node):
-        side, name = node
-        if side == "a":
-            return [(("b", b), cost) for b, cost in costs[name].items() if before.get(b) != name]
-        return [(("a", before[name]), -costs[before[name]][name])] if name in before else [(end, 0.0)]
-
-    while True:
-        far = {("a", a): 0.0 for a in costs.keys() - set(before.values())}
-        queue, came_from, done = [(0.0, node) for node in sorted(far)], {}, set()
-        while queue and end not in done:
-            so_far, node = heappop(queue)
-            if node in done:
-                continue
-            done.add(node)
-            for other, cost in steps(node) if node != end else ():
-                total = so_far + max(0.0, cost + potential[node] - potential[other])
-                if total < far.get(other, float("inf")):
-                    far[other], came_from[other] = total, node
-                    heappush(queue, (total, other))
-        if end not in done:
-            return before
-        for node in potential:
-            potential[node] += min(far.get(node, far[end]), far[end])
-        node = came_from[end]
-        while node:
-            before[node[1]] = came_from[node][1]
-            node = came_from.get(came_from[node])
+        costs.setdefault(a, {})[places.setdefault(b, len(places))] = cost
+    before, after = list(costs), list(places)
+    rows = [(np.array(list(c)), np.array(list(c.values()))) for c in costs.values()]
+    links = cheapest_links(len(before), len(after), rows.__getitem__, max((c.max() for _, c in rows), default=0.0))
+    return {after[b]: before[a] for a, b in enumerate(links) if b >= 0}
+
+
+def settle(ends: pd.DataFrame, max_days: int, max_distance: float) -> pd.DataFrame:
+    """The best links between the rows of ``ends``, all of one venue, that stop and those that start."""
+    ends = ends.sort_values(["price", "ticker"])
+    before, after = ends[~ends["starts"]], ends[ends["starts"]]
+    last, first = before["day"].to_numpy(), after["day"].to_numpy()
+    old, new = before["price"].to_numpy(), after["price"].to_numpy()
+    # a little wider, as the distance itself decides
+    low, high = np.searchsorted(new, old - 1.001 * max_distance), np.searchsorted(new, old + 1.001 * max_distance)
+
+    def candidates(i):
+        near = slice(low[i], high[i])
+        distance, days = np.abs(new[near] - old[i]), first[near] - last[i]
+        fits = np.flatnonzero((distance <= max_distance) & (days >= 1) & (days <= max_days))
+        return fits + low[i], distance[fits]
+
+    links = cheapest_links(len(before), len(after), candidates, max_distance)
+    a, b = np.flatnonzero(links >= 0), links[links >= 0]
+    date = lambda days: days.astype("datetime64[D]").astype("datetime64[s]")
+    return pd.DataFrame({"predecessor": before["ticker"].to_numpy()[a], "successor": after["ticker"].to_numpy()[b],
+                         "last_date": date(last[a]), "first_date": date(first[b]), "distance": np.abs(new[b] - old[a])})
 
 
 def ticker_renames(prices: DataFrame, max_days: int = 7, max_distance: float = 0.1) -> DataFrame:
@@ -89,15 +144,14 @@ def ticker_renames(prices: DataFrame, max_days: int = 7, max_distance: float = 0
     ``max_distance`` apart.  No ticker has two successors or two predecessors; as many
     are linked as possible, and then at the least sum of distances.  Symbols aren't compared.
     """
-    pairs = materialised(candidate_pairs(prices, max_days, max_distance))
-    # a ticker is one node as predecessor and another as successor
-    links = pairs.select(F.concat(F.lit("a"), "predecessor").alias("ticker_a"), F.concat(F.lit("b"), "successor").alias("ticker_b"))
-    nodes = links.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
-    groups = connected_components(nodes, links).where("ticker LIKE 'a%'").select(F.expr("substring(ticker, 2)").alias("predecessor"), "component")
-
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        before = best_matching(list(zip(rows["predecessor"], rows["successor"], rows["distance"])))
-        return rows[rows["successor"].map(before) == rows["predecessor"]].drop(columns="component")
-
-    return pairs.join(groups, "predecessor").groupBy("component").applyInPandas(
-        settle, "predecessor string, successor string, last_date date, first_date date, distance double")
+    # ranges a little wider than the distance, so that rounding keeps no pair more than one range apart
+    ends = history_ends(prices, 1.001 * max_distance)
+    cell = ["venue", "starts", "day", "band"]
+    groups = ends.select(cell).distinct().groupBy("venue").applyInPandas(
+        lambda cells: cells.assign(part=joined_cells(cells, max_days)),
+        "venue string, starts boolean, day int, band long, part long").where("part >= 0")
+    # few bytes, but long work: a fixed number of tasks isn't merged into one
+    tasks = 4 * prices.sparkSession.sparkContext.defaultParallelism
+    return ends.join(groups, cell).repartition(tasks, "venue", "part").groupBy("venue", "part").applyInPandas(
+        lambda rows: settle(rows, max_days, max_distance),
+        "predecessor string, successor string, last_date date, first_date date, distance double")

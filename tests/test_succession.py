@@ -1,6 +1,7 @@
 """Links between tickers and their successors."""
 
 import datetime as dt
+import math
 import random
 from itertools import permutations
 
@@ -47,5 +48,17 @@ def test_planted_renames_are_found(spark):
     assert all(1 <= (r.first_date - r.last_date).days <= 7 and r.distance == pytest.approx(0.00995, rel=1e-3) for r in links)
 
 
+def test_many_competing_tickers_take_few_steps(spark):
+    """Made-up tickers that all change on one day, each near enough to the next price to compete for it."""
+    day = dt.date(2020, 1, 3)
+    rows = [(f"{name}{i}", day + dt.timedelta(days=k), 10 * math.exp(0.08 * i + 0.01 * k), "X0") for i in range(60) for k, name in enumerate("ab")]
+    spark.sparkContext.setJobGroup("renames", "")
+    links = ticker_renames(spark.createDataFrame(rows, PRICES)).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("renames")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.predecessor, r.successor) for r in links} == {(f"a{i}", f"b{i}") for i in range(60)}
+    assert len(jobs) < 20
+
+
 def test_no_prices(spark):
     assert ticker_renames(spark.createDataFrame([], PRICES)).count() == 0
